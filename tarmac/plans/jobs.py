@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.operators import anomaly as A
 from tarmac.operators import metrics as M
+from tarmac.operators import rankings as R
+from tarmac.operators import sequence as Q
 from tarmac.operators.clean import clean_flights
 from tarmac.operators.star import Tables, select_flights as _select, star_view
 from tarmac.sources.tables import read_table
@@ -98,3 +101,84 @@ def carrier_cause_mix(spark: SparkSession, tables_dir: str, **filters) -> DataFr
 
 def flight_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.flight_date_range(_tables(spark, tables_dir).clean())
+
+
+# --- rotations --------------------------------------------------------------------
+
+def tail_leg_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.tail_leg_sequence(_tables(spark, tables_dir).legs())
+
+
+def turnaround_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.turnaround_propagation(_tables(spark, tables_dir).legs())
+
+
+def turnaround_dashboard(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    _, legs = _filtered_legs(spark, tables_dir, filters)
+    return Q.turnaround_dashboard(legs)
+
+
+def turnaround_shares(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    return Q.turnaround_shares(turnaround_dashboard(spark, tables_dir, **filters))
+
+
+def carrier_ground_recovery(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    return Q.carrier_ground_recovery(turnaround_dashboard(spark, tables_dir, **filters))
+
+
+def delay_ripple_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.delay_ripple_pairs(_tables(spark, tables_dir).legs())
+
+
+def three_leg_delay_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.three_leg_delay_chains(_tables(spark, tables_dir).legs())
+
+
+def inbound_delay_lag_preset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.inbound_delay_lag_preset(_tables(spark, tables_dir).legs())
+
+
+# --- rankings, rolling averages, route causes ---------------------------------------
+
+def carrier_performance_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return R.carrier_performance_ranking(t.legs(), t)
+
+
+def carrier_ranking_dashboard(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    t, legs = _filtered_legs(spark, tables_dir, filters)
+    return R.carrier_ranking_dashboard(legs, t)
+
+
+def carrier_avg_delay_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return R.carrier_avg_delay_rank(t.legs(), t)
+
+
+def rolling_airport_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return R.rolling_airport_delay(t.legs(), t)
+
+
+def preset_rolling_airport_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.preset_rolling_airport_delay(_tables(spark, tables_dir).legs())
+
+
+def route_cause_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.route_cause_attribution(_tables(spark, tables_dir).legs())
+
+
+def route_cause_minutes_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.route_cause_minutes_top(_tables(spark, tables_dir).legs())
+
+
+# --- anomalies --------------------------------------------------------------------------
+
+def route_delay_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.route_delay_anomalies(_tables(spark, tables_dir).legs())
+
+
+def route_anomalies_top(spark: SparkSession, tables_dir: str, n: int = 20, floor: int = 50,
+                        **filters) -> DataFrame:
+    _, legs = _filtered_legs(spark, tables_dir, filters)
+    return A.route_anomalies_top(legs, n=n, floor=floor)

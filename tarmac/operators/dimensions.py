@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.parse import col_of
+from tarmac.operators.clean import CLEAN_FLIGHTS_SQL as _CLEAN_SQL
 
 # Attributes given to an airport code that has no reference row.
 DEFAULT_CITY = "Unknown City"
@@ -174,3 +175,54 @@ def build_date_dim(clean: DataFrame) -> DataFrame:
              .where(F.col("date_id").isNotNull()).distinct())
     cal = calendar_columns("full_date")
     return dates.select("date_id", "full_date", *[v.alias(k) for k, v in cal.items()])
+
+
+def filter_option_labels(airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Selector options: '<code> - <name>' per carrier, '<code> (<city>)' per airport.
+
+    ``position`` ranks codes within their kind in binary string order; the
+    window runs over dimension members only (a few hundred rows).
+    """
+    a = airlines.select(F.lit("airline").alias("kind"), F.col("airline_code").alias("code"),
+                        F.concat_ws(" - ", "airline_code", "airline_name").alias("label"))
+    p = airports.select(F.lit("airport").alias("kind"), F.col("airport_code").alias("code"),
+                        F.concat(F.col("airport_code"), F.lit(" ("), F.col("city"), F.lit(")"))
+                        .alias("label"))
+    both = a.unionByName(p)
+    return both.withColumn("position", F.row_number().over(
+        Window.partitionBy("kind").orderBy("code")).cast("int"))
+
+
+# Reference SQL (DuckDB dialect) for the dimension screens.
+
+BUILD_DATE_DIM_SQL = _CLEAN_SQL + """
+SELECT DISTINCT date_id, flight_date AS full_date, dayname(flight_date) AS day_of_week,
+  CAST(isodow(flight_date) AS INTEGER) AS day_num_of_week, CAST(month(flight_date) AS INTEGER) AS month,
+  monthname(flight_date) AS month_name, CAST(quarter(flight_date) AS INTEGER) AS quarter,
+  CAST(year(flight_date) AS INTEGER) AS year,
+  CASE WHEN isodow(flight_date) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM clean WHERE date_id IS NOT NULL"""
+
+FILTER_OPTION_LABELS_SQL = _CLEAN_SQL + """,
+ac AS (SELECT DISTINCT airline_code AS code FROM clean WHERE airline_code IS NOT NULL AND airline_code <> ''),
+pc AS (SELECT DISTINCT c AS code FROM (SELECT origin_code AS c FROM clean UNION ALL SELECT dest_code FROM clean)
+       WHERE c IS NOT NULL AND c <> ''),
+al AS (
+  SELECT airline_code, airline_name FROM airline_dim
+  UNION ALL
+  SELECT ac.code, COALESCE(r.airline_name, 'Airline ' || ac.code) FROM ac
+  LEFT JOIN carrier_ref r ON r.airline_code = ac.code
+  WHERE ac.code NOT IN (SELECT airline_code FROM airline_dim)),
+ap AS (
+  SELECT airport_code, city FROM airport_dim
+  UNION ALL
+  SELECT pc.code, COALESCE(r.city, 'Unknown City') FROM pc
+  LEFT JOIN airport_ref r ON r.airport_code = pc.code
+  WHERE pc.code NOT IN (SELECT airport_code FROM airport_dim)),
+o AS (
+  SELECT 'airline' AS kind, airline_code AS code, airline_code || ' - ' || airline_name AS label FROM al
+  UNION ALL
+  SELECT 'airport', airport_code, airport_code || ' (' || city || ')' FROM ap)
+SELECT kind, code, label,
+  CAST(ROW_NUMBER() OVER (PARTITION BY kind ORDER BY code COLLATE "binary") AS INTEGER) AS position
+FROM o"""

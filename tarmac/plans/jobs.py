@@ -12,10 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import anomaly as A
+from tarmac.operators import dimensions as D
+from tarmac.operators import quality as QC
 from tarmac.operators import metrics as M
 from tarmac.operators import rankings as R
 from tarmac.operators import sequence as Q
-from tarmac.operators.clean import clean_flights
+from tarmac.operators.clean import APPLY_CAUSE_RULE_COLUMNS, clean_flights
+from tarmac.operators.clean import apply_cause_rule as apply_rule
+from tarmac.plans import audit as AU
+from tarmac.plans import loads as L
 from tarmac.operators.star import Tables, select_flights as _select, star_view
 from tarmac.sources.tables import read_table
 
@@ -182,3 +187,100 @@ def route_anomalies_top(spark: SparkSession, tables_dir: str, n: int = 20, floor
                         **filters) -> DataFrame:
     _, legs = _filtered_legs(spark, tables_dir, filters)
     return A.route_anomalies_top(legs, n=n, floor=floor)
+
+
+# --- quality ----------------------------------------------------------------------------
+
+def validate_flight_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QC.validate_flights(_tables(spark, tables_dir).clean())
+
+
+def duplicate_flight_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QC.duplicate_flight_groups(_tables(spark, tables_dir).clean())
+
+
+def validate_flight_sample(spark: SparkSession, tables_dir: str, rows: int = 10_000) -> DataFrame:
+    return QC.validate_sample(read_table(spark, tables_dir, "flight_records"), clean_flights, rows)
+
+
+def apply_cause_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    done = _tables(spark, tables_dir).clean().where("cancelled = 0")
+    return apply_rule(done).select(*APPLY_CAUSE_RULE_COLUMNS)
+
+
+# --- dimensions ------------------------------------------------------------------------
+
+def build_date_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.build_date_dim(_tables(spark, tables_dir).clean())
+
+
+def build_airline_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return D.build_airline_dim(t.clean(), t.airline_dim, t.carrier_ref)
+
+
+def build_airport_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return D.build_airport_dim(t.clean(), t.airport_dim, t.airport_ref)
+
+
+def filter_option_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    clean = t.clean()
+    return D.filter_option_labels(D.build_airline_dim(clean, t.airline_dim, t.carrier_ref),
+                                  D.build_airport_dim(clean, t.airport_dim, t.airport_ref))
+
+
+# --- audit and inventory ------------------------------------------------------------------
+
+def latest_load_runs(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    return AU.latest_load_runs(read_table(spark, tables_dir, "load_audit"), n)
+
+
+def unfinished_load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return AU.unfinished_load_runs(read_table(spark, tables_dir, "load_audit"))
+
+
+def table_row_counts(spark: SparkSession, tables_dir: str, only: str | None = None) -> DataFrame:
+    tables = {name: read_table(spark, tables_dir, name) for name in AU.STORED_TABLES}
+    return AU.table_row_counts(tables, only)
+
+
+# --- loads into the warehouse ----------------------------------------------------------------
+
+def load_flights_star(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+                      ) -> DataFrame:
+    """Full load of the federal-header table into a warehouse; returns its fact rows."""
+    _, _, fact = L.load_table(spark, tables_dir, "flight_records", warehouse_dir)
+    return fact.select(*L.FACT_OUTPUT)
+
+
+def load_legacy_dialect_flights(spark: SparkSession, tables_dir: str,
+                                warehouse_dir: str | None = None) -> DataFrame:
+    _, _, fact = L.load_table(spark, tables_dir, "flight_records_alt", warehouse_dir)
+    return fact.select(*L.FACT_OUTPUT)
+
+
+def record_load_audit(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None
+                      ) -> DataFrame:
+    """The final audit row a full load of the federal-header table leaves behind."""
+    wh, run_id, _ = L.load_table(spark, tables_dir, "flight_records", warehouse_dir)
+    return AU.latest_per_run(wh.read("etl_log")).where(f"run_id = {run_id}")
+
+
+def recent_quality_issues(spark: SparkSession, tables_dir: str, n: int = 5,
+                          warehouse_dir: str | None = None) -> DataFrame:
+    """Newest n entries of the issue log after checking the federal-header table."""
+    wh = L.warehouse_for(spark, tables_dir, warehouse_dir)
+    wh.ensure_tables()
+    run_id = wh.start_run("flight_records")
+    wh.append_issues(QC.validate_flights(_tables(spark, tables_dir).clean()), run_id,
+                     "flight_records")
+    return AU.newest(wh.read("dq_issues"), "detected_at", n, "run_id")
+
+
+def export_flights_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Write the loaded legs as CSV with header lines and return the rows read back."""
+    fact = load_flights_star(spark, tables_dir)
+    return L.export_csv(spark, fact, out_dir)

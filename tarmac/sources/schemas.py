@@ -140,3 +140,13 @@ CLEAN_COLUMNS = [
 
 CAUSE_COLUMNS = ["carrier_delay", "weather_delay", "nas_delay", "security_delay",
                  "late_aircraft_delay"]
+
+RISK_INQUIRIES = T.StructType([
+    T.StructField("inquiry_id", T.LongType(), True),
+    T.StructField("carrier", T.StringType(), True),
+    T.StructField("origin", T.StringType(), True),
+    T.StructField("dest", T.StringType(), True),
+    T.StructField("dep_hour", T.IntegerType(), True),
+    T.StructField("day_of_week", T.IntegerType(), True),
+    T.StructField("month", T.IntegerType(), True),
+])

@@ -21,7 +21,7 @@ TABLE_SCHEMAS = {
     "airline_dim": S.AIRLINES,
     "airport_dim": S.AIRPORTS,
     "load_audit": S.ETL_LOG,
-    "risk_inquiries": None,
+    "risk_inquiries": S.RISK_INQUIRIES,
 }
 
 
@@ -57,11 +57,23 @@ def read_raw_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
         "landed_at", F.col("_metadata.file_modification_time"))
 
 
+CSV_NULL = "\\N"
+
+
+def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a folder written by ``write_csv`` with its declared schema."""
+    return (spark.read.option("header", True).option("nullValue", CSV_NULL)
+            .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).schema(schema).csv(path))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files, one header line per file.
 
-    Empty strings are quoted so they read back as empty, not null.
+    Empty strings are written quoted and nulls as the marker ``\\N``, so
+    ``read_csv_export`` gives back exactly the rows written.
     """
     (df.write.mode("overwrite").option("header", True)
-     .option("emptyValue", '""').option("nullValue", "")
+     .option("emptyValue", '""').option("nullValue", CSV_NULL)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

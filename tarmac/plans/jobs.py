@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import anomaly as A
 from tarmac.operators import dimensions as D
+from tarmac.operators import graph as G
 from tarmac.operators import quality as QC
 from tarmac.operators import metrics as M
 from tarmac.operators import rankings as R
@@ -284,3 +285,36 @@ def export_flights_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write the loaded legs as CSV with header lines and return the rows read back."""
     fact = load_flights_star(spark, tables_dir)
     return L.export_csv(spark, fact, out_dir)
+
+
+# --- route graph ------------------------------------------------------------------------------
+
+def route_graph_edges(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    return G.route_edges(route_performance(spark, tables_dir, **filters))
+
+
+def _pinned_edges(spark, tables_dir, filters):
+    # The edge list (one row per route) feeds many rounds: materialize it once.
+    return route_graph_edges(spark, tables_dir, **filters).checkpoint(eager=True)
+
+
+def airport_degree(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    return G.degrees(route_graph_edges(spark, tables_dir, **filters))
+
+
+def airport_betweenness(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    return G.betweenness(_pinned_edges(spark, tables_dir, filters))
+
+
+def airport_betweenness_sampled(spark: SparkSession, tables_dir: str, k: int = 32,
+                                seed: int = 42, **filters) -> DataFrame:
+    return G.betweenness_sampled(_pinned_edges(spark, tables_dir, filters), k, seed)
+
+
+def airport_pagerank(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    return G.pagerank(_pinned_edges(spark, tables_dir, filters))
+
+
+def hub_centrality_table(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    edges = _pinned_edges(spark, tables_dir, filters)
+    return G.hub_table(edges, G.betweenness(edges), G.pagerank(edges))

@@ -75,14 +75,16 @@ def _flight_date(roles: dict[str, str]) -> Column:
 
 
 def clean_flights(raw: DataFrame, aliases: dict[str, str] | None = None,
-                  rename: dict[str, str] | None = None, where: Column | None = None) -> DataFrame:
+                  rename: dict[str, str] | None = None, where: Column | None = None,
+                  keep: list[str] | None = None) -> DataFrame:
     """Typed, defaulted flight rows with canonical names (see CLEAN_COLUMNS).
 
     Numbers: decimal text truncated toward zero; null/empty/unparsable/NaN -> 0.
     Codes: Unicode white space trimmed, case kept, null stays null.
     Defaults: cancellation_reason '', tail_number 'UNKNOWN', flight_number '0'.
     Absent optional columns take the same defaults. ``rename`` renames output
-    columns and ``where`` filters the cleaned rows, in the same projection.
+    columns and ``where`` filters the cleaned rows, in the same projection;
+    ``keep`` names extra input columns carried through unchanged.
     """
     roles = normalize_headers(raw, aliases)
     flight_date = _flight_date(roles)
@@ -117,7 +119,7 @@ def clean_flights(raw: DataFrame, aliases: dict[str, str] | None = None,
 
     rename = rename or {}
     out = raw.select(*[cols[name].cast(_clean_type(name)).alias(rename.get(name, name))
-                       for name in CLEAN_COLUMNS])
+                       for name in CLEAN_COLUMNS], *[F.col(k) for k in (keep or [])])
     return out if where is None else out.where(where)
 
 

@@ -17,12 +17,14 @@ from tarmac.operators import graph as G
 from tarmac.operators import quality as QC
 from tarmac.operators import metrics as M
 from tarmac.operators import rankings as R
+from tarmac.operators import risk as RK
 from tarmac.operators import sequence as Q
 from tarmac.operators.clean import APPLY_CAUSE_RULE_COLUMNS, clean_flights
 from tarmac.operators.clean import apply_cause_rule as apply_rule
 from tarmac.plans import audit as AU
 from tarmac.plans import loads as L
 from tarmac.operators.star import Tables, select_flights as _select, star_view
+from tarmac.session import scratch_dir
 from tarmac.sources.tables import read_table
 
 
@@ -318,3 +320,49 @@ def airport_pagerank(spark: SparkSession, tables_dir: str, **filters) -> DataFra
 def hub_centrality_table(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     edges = _pinned_edges(spark, tables_dir, filters)
     return G.hub_table(edges, G.betweenness(edges), G.pagerank(edges))
+
+
+# --- delay risk -----------------------------------------------------------------------------------
+
+def delay_training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RK.delay_training_features(read_table(spark, tables_dir, "flight_records"))
+
+
+def model_category_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RK.category_catalog(delay_training_features(spark, tables_dir))
+
+
+def train_delay_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                      max_iter: int = 150) -> DataFrame:
+    """Fit, evaluate on the held-out fifth, save; returns the metrics row."""
+    features = delay_training_features(spark, tables_dir)
+    model, metrics, catalog = RK.train(features, max_iter=max_iter)
+    RK.save_model(model, metrics, catalog, model_dir or scratch_dir(spark, "delay-model"))
+    return metrics
+
+
+def score_risk_inquiries(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                         max_iter: int = 150) -> DataFrame:
+    """Score every inquiry with the saved model (trained first when none is saved)."""
+    path = model_dir or scratch_dir(spark, "delay-model")
+    model = RK.load_model(spark, path)
+    if model is None:
+        model, metrics, catalog = RK.train(delay_training_features(spark, tables_dir),
+                                           max_iter=max_iter)
+        RK.save_model(model, metrics, catalog, path)
+        model = RK.load_model(spark, path)
+    return RK.score(model, read_table(spark, tables_dir, "risk_inquiries"))
+
+
+def heuristic_delay_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RK.heuristic_delay_risk(read_table(spark, tables_dir, "risk_inquiries"))
+
+
+def intraday_risk_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RK.intraday_risk_curve(read_table(spark, tables_dir, "risk_inquiries"))
+
+
+def serve_delay_risk(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    return RK.serve(spark, read_table(spark, tables_dir, "risk_inquiries"),
+                    model_dir or scratch_dir(spark, "delay-model"),
+                    delay_training_features(spark, tables_dir))

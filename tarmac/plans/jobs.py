@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import anomaly as A
+from tarmac.operators import corrections as CR
 from tarmac.operators import dimensions as D
 from tarmac.operators import graph as G
 from tarmac.operators import quality as QC
@@ -23,6 +24,7 @@ from tarmac.operators.clean import APPLY_CAUSE_RULE_COLUMNS, clean_flights
 from tarmac.operators.clean import apply_cause_rule as apply_rule
 from tarmac.plans import audit as AU
 from tarmac.plans import loads as L
+from tarmac.plans import presets as PR
 from tarmac.operators.star import Tables, select_flights as _select, star_view
 from tarmac.session import scratch_dir
 from tarmac.sources.tables import read_table
@@ -366,3 +368,23 @@ def serve_delay_risk(spark: SparkSession, tables_dir: str, model_dir: str | None
     return RK.serve(spark, read_table(spark, tables_dir, "risk_inquiries"),
                     model_dir or scratch_dir(spark, "delay-model"),
                     delay_training_features(spark, tables_dir))
+
+
+# --- presets, analyst SQL, corrections -------------------------------------------------------------
+
+def run_named_preset(spark: SparkSession, tables_dir: str, name: str = "delay_propagation"
+                     ) -> DataFrame:
+    return PR.run_preset(spark, tables_dir, name)
+
+
+def adhoc_sql_query(spark: SparkSession, tables_dir: str, text: str = PR.DEFAULT_ADHOC_SQL
+                    ) -> DataFrame:
+    return PR.run_sql(spark, tables_dir, text)
+
+
+def upsert_flight_corrections(spark: SparkSession, tables_dir: str, table_dir: str | None = None
+                              ) -> DataFrame:
+    """Merge every landed file of the federal-header table; return the current flights."""
+    path = table_dir or scratch_dir(spark, "current-flights")
+    CR.apply_deliveries(_tables(spark, tables_dir).clean(), path)
+    return CR.current_flights(spark, path)

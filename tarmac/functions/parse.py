@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters Python's str.strip() treats as white space: ASCII blanks and
-# controls 0x1C-0x1F, NEL, and every Unicode space separator.
-_WS = r"[\s\x{1C}-\x{1F}\x{85}\p{Z}]"
-_TRIM_PATTERN = rf"^{_WS}+|{_WS}+$"
+# The Unicode white-space characters stripped from codes: tab, line feed,
+# vertical tab, form feed, carriage return, the separators 0x1C-0x1F, space,
+# next line, no-break space, ogham space mark, the spaces U+2000-U+200A, line
+# and paragraph separators, narrow no-break space, medium mathematical space
+# and ideographic space (the set Python's str.strip() removes).
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col_of(c) -> Column:
@@ -21,7 +25,7 @@ def col_of(c) -> Column:
 
 def trim_unicode(c) -> Column:
     """Strip leading and trailing Unicode white space; null stays null; case kept."""
-    return F.regexp_replace(col_of(c).cast("string"), _TRIM_PATTERN, "")
+    return F.trim(col_of(c).cast("string"), F.lit(WHITESPACE))
 
 
 def _sql_name(c: str) -> str:
@@ -51,13 +55,16 @@ def lenient_int_or_null(c) -> Column:
 
 
 def flight_date_from_text(c) -> Column:
-    """Parse '2024-03-05' or '03/05/2024 12:00:00 AM' into a date."""
+    """Parse '2024-03-05' or '03/05/2024 12:00:00 AM' into a date; anything else is null.
+
+    The ISO form takes the cheap string-to-date cast; only text with a slash
+    goes through the pattern parser.
+    """
     text = trim_unicode(c)
-    return F.coalesce(
-        F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))),
-        F.to_date(F.try_to_timestamp(text, F.lit("MM/dd/yyyy hh:mm:ss a"))),
-        F.to_date(F.try_to_timestamp(text, F.lit("M/d/yyyy"))),
-    )
+    iso = (F.length(text) == 10) & (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+    return (F.when(iso, text.try_cast("date"))
+            .when(text.contains("/"),
+                  F.to_date(F.try_to_timestamp(text, F.lit("MM/dd/yyyy hh:mm:ss a")))))
 
 
 def flight_date_from_parts(year, month, day) -> Column:

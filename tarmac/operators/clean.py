@@ -95,6 +95,9 @@ def clean_flights(raw: DataFrame, aliases: dict[str, str] | None = None,
     def src_name(role):
         return roles.get(role)
 
+    # The date is parsed once in its own projection and reused for date_id.
+    raw = raw.withColumn("_flight_date", flight_date)
+    flight_date = F.col("_flight_date")
     cols: dict[str, Column] = {"flight_date": flight_date, "date_id": P.date_id(flight_date)}
     for role in ("airline_code", "origin_code", "dest_code"):
         c = src(role)
@@ -164,7 +167,7 @@ def apply_cause_rule(df: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) for cleaning the federal-header table; other
 # reference queries build on these CTEs. Used by the tests as an independent
 # statement of the cleaning rules.
-_WS_SQL = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]"
+_WS_SQL = "".join(f"\\x{{{ord(ch):X}}}" for ch in P.WHITESPACE)
 
 
 def _num_sql(c: str) -> str:
@@ -173,13 +176,14 @@ def _num_sql(c: str) -> str:
 
 
 def _trim_sql(c: str) -> str:
-    return f"regexp_replace({c}, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')"
+    return f"regexp_replace({c}, '^[{_WS_SQL}]+|[{_WS_SQL}]+$', '', 'g')"
 
 
 CLEAN_FLIGHTS_SQL = f"""WITH parsed AS (
-  SELECT *, CAST(COALESCE(TRY_STRPTIME(FL_DATE, '%Y-%m-%d'),
-                          TRY_STRPTIME(FL_DATE, '%m/%d/%Y %I:%M:%S %p')) AS DATE) AS fd
-  FROM flight_records),
+  SELECT *, CASE WHEN length(t) = 10 AND substr(t, 5, 1) = '-' AND substr(t, 8, 1) = '-'
+                 THEN TRY_CAST(t AS DATE)
+                 WHEN t LIKE '%/%' THEN CAST(TRY_STRPTIME(t, '%m/%d/%Y %I:%M:%S %p') AS DATE) END AS fd
+  FROM (SELECT *, {_trim_sql('FL_DATE')} AS t FROM flight_records)),
 clean AS (
   SELECT fd AS flight_date,
     CAST(year(fd) * 10000 + month(fd) * 100 + day(fd) AS INTEGER) AS date_id,

@@ -49,8 +49,8 @@ def sequence_legs(legs: DataFrame, carried: list[str] | None = None) -> DataFram
 
     last_key = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(LEG_ORDER[1:])],
                         row.alias("_row"))
-    summary = local.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n"),
-                                         F.max(last_key).alias("_last"))
+    summary = legs.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n"),
+                                        F.max(last_key).alias("_last"))
     by_group = Window.partitionBy(*GROUP).orderBy(LEG_ORDER[0])
     summary = summary.select(
         *bucket,

@@ -28,8 +28,10 @@ from tarmac.operators.clean import LEGS_SQL as _LEGS_SQL
 
 GROUP = ["tail_number", "date_id"]
 # Leg order within (tail, day); the first key also splits the group into buckets.
+# Legs equal in all of the first six keys are interchangeable; the carrier code
+# as a last key only makes the numbering repeatable.
 LEG_ORDER = ["scheduled_dep_time", "flight_number", "origin_code", "dest_code",
-             "dep_delay_min", "arr_delay_min"]
+             "dep_delay_min", "arr_delay_min", "airline_code"]
 # Values of the previous leg carried onto each leg.
 CARRIED = ["airline_code", "flight_number", "origin_code", "dest_code", "scheduled_dep_time",
            "dep_delay_min", "arr_delay_min"]
@@ -190,7 +192,7 @@ seq AS (
     LAG(origin_code) OVER w AS prev_origin, LAG(dep_delay_min) OVER w AS prev_dep
   FROM legs WHERE cancelled = 0
   WINDOW w AS (PARTITION BY tail_number, date_id ORDER BY scheduled_dep_time, flight_number,
-               origin_code, dest_code, dep_delay_min, arr_delay_min))"""
+               origin_code, dest_code, dep_delay_min, arr_delay_min, airline_code))"""
 
 TAIL_LEG_SEQUENCE_SQL = _LEGS_SQL + _SEQ_CTE + """
 SELECT tail_number, date_id, leg_number, airline_code, flight_number, origin_code, dest_code,

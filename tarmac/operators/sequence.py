@@ -45,26 +45,31 @@ def sequence_legs(legs: DataFrame, carried: list[str] | None = None) -> DataFram
     carried = CARRIED if carried is None else carried
     bucket = GROUP + [LEG_ORDER[0]]
     inner = Window.partitionBy(*bucket).orderBy(*LEG_ORDER[1:])
+    whole_bucket = Window.partitionBy(*bucket)
     row = F.struct(*[F.col(c).alias(c) for c in carried])
     local = (legs.withColumn("_rn", F.row_number().over(inner))
-             .withColumn("_prev_local", F.lag(row).over(inner)))
-
-    last_key = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(LEG_ORDER[1:])],
-                        row.alias("_row"))
-    summary = legs.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n"),
-                                        F.max(last_key).alias("_last"))
+             .withColumn("_prev_local", F.lag(row).over(inner))
+             .withColumn("_n", F.count(F.lit(1)).over(whole_bucket)))
+
+    # The last leg of each bucket carries every leg column, so this branch
+    # needs exactly the columns the main branch needs: both read the same
+    # exchange, which Spark reuses -- the legs are scanned and shuffled once.
+    everything = F.struct(*[F.col(c) for c in legs.columns])
+    summary = local.where(F.col("_rn") == F.col("_n")).select(
+        *bucket, "_n", everything.alias("_all"))
     by_group = Window.partitionBy(*GROUP).orderBy(LEG_ORDER[0])
     summary = summary.select(
         *bucket,
         F.coalesce(F.sum("_n").over(by_group.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
-        F.lag(F.col("_last._row")).over(by_group).alias("_prev_bucket"))
+        F.lag(F.struct(*[F.col(f"_all.{c}").alias(c) for c in carried])).over(by_group)
+        .alias("_prev_bucket"))
 
     out = local.join(summary, bucket)
     return (out.withColumn("leg_number", (F.col("_rn") + F.col("_offset")).cast("int"))
             .withColumn("prev", F.when(F.col("_rn") == 1, F.col("_prev_bucket"))
                         .otherwise(F.col("_prev_local")))
-            .drop("_rn", "_offset", "_prev_local", "_prev_bucket"))
+            .drop("_rn", "_n", "_offset", "_prev_local", "_prev_bucket"))
 
 
 def completed(legs: DataFrame) -> DataFrame:

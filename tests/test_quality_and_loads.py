@@ -117,3 +117,16 @@ def test_build_dims_keep_existing(spark, small_dir):
     airports = J.build_airport_dim(spark, small_dir)
     assert airports.select("airport_id").distinct().count() == airports.count()
     assert airports.where("airport_code = '' OR airport_code IS NULL").count() == 0
+
+
+def test_run_pipeline_from_csv(spark, small_dir):
+    from tarmac.session import scratch_dir
+    from tarmac.sources.tables import read_table
+    raw = read_table(spark, small_dir, "flight_records").drop("source_file", "landed_at")
+    landing = scratch_dir(spark, "csv-landing")
+    raw.write.option("header", True).csv(landing)
+    runs, fact = L.run_pipeline(spark, landing, scratch_dir(spark, "csv-wh"),
+                                read_table(spark, small_dir, "carrier_ref"),
+                                read_table(spark, small_dir, "airport_ref"))
+    assert len(runs) >= 1
+    assert fact.count() == J.load_flights_star(spark, small_dir).count()

@@ -46,12 +46,34 @@ class Tables:
     airport_dim: DataFrame
     _airlines: DataFrame | None = None
     _airports: DataFrame | None = None
+    loaded_legs: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> "Tables":
         return cls(*(read_table(spark, tables_dir, n) for n in (
             "flight_records", "carrier_ref", "airport_ref", "airline_dim", "airport_dim")))
 
+    @classmethod
+    def from_warehouse(cls, spark: SparkSession, warehouse_dir: str) -> "Tables":
+        """Analytic inputs from a loaded star instead of raw files.
+
+        The fact rows are already typed and trimmed, so screens skip the text
+        parsing entirely; the stored dimensions hold every member.
+        """
+        from tarmac.sources import schemas as SC
+        root = warehouse_dir.rstrip("/")
+        fact = spark.read.parquet(f"{root}/flights")
+        legs = fact.select(
+            F.to_date(F.col("date_id").cast("string"), "yyyyMMdd").alias("flight_date"),
+            *[c for c in fact.columns if c not in ("flight_id", "airline_id", "origin_airport_id",
+                                                   "dest_airport_id", "run_id", "load_source")])
+        empty_carriers = spark.createDataFrame([], SC.CARRIER_REF)
+        empty_airports = spark.createDataFrame([], SC.AIRPORT_REF)
+        return cls(fact.limit(0), empty_carriers, empty_airports,
+                   spark.read.schema(SC.AIRLINES).parquet(f"{root}/airlines"),
+                   spark.read.schema(SC.AIRPORTS).parquet(f"{root}/airports"),
+                   loaded_legs=legs)
+
     def clean(self) -> DataFrame:
         return clean_flights(self.flight_records)
 
@@ -60,6 +82,8 @@ class Tables:
 
         Clock columns take the warehouse names scheduled_/actual_dep/arr_time.
         """
+        if self.loaded_legs is not None:
+            return self.loaded_legs
         return clean_flights(self.flight_records, rename=LEG_NAMES, where=has_codes())
 
     def airline_lookup(self) -> DataFrame:

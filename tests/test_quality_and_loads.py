@@ -130,3 +130,18 @@ def test_run_pipeline_from_csv(spark, small_dir):
                                 read_table(spark, small_dir, "airport_ref"))
     assert len(runs) >= 1
     assert fact.count() == J.load_flights_star(spark, small_dir).count()
+
+
+def test_screens_from_loaded_star_match_raw(spark, small_dir):
+    from tarmac.operators import metrics as M
+    from tarmac.operators import sequence as Q
+    from tarmac.operators.star import Tables, star_view
+    from tarmac.session import scratch_dir
+    wh_dir = scratch_dir(spark, "star-for-screens")
+    J.load_flights_star(spark, small_dir, warehouse_dir=wh_dir)
+    raw_t, wh_t = Tables.read(spark, small_dir), Tables.from_warehouse(spark, wh_dir)
+    a, b = star_view(raw_t), star_view(wh_t)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+    assert M.flight_kpis(raw_t.legs()).collect() == M.flight_kpis(wh_t.legs()).collect()
+    x, y = Q.tail_leg_sequence(raw_t.legs()), Q.tail_leg_sequence(wh_t.legs())
+    assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0

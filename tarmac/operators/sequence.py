@@ -37,25 +37,41 @@ CARRIED = ["airline_code", "flight_number", "origin_code", "dest_code", "schedul
            "dep_delay_min", "arr_delay_min"]
 
 
-def sequence_legs(legs: DataFrame, carried: list[str] | None = None) -> DataFrame:
+def sequence_legs(legs: DataFrame, carried: list[str] | None = None,
+                  keep: list[str] | None = None) -> DataFrame:
     """Add ``leg_number`` (1-based, in LEG_ORDER) and ``prev`` (struct of the leg before).
 
-    ``prev`` is null on the first leg of a (tail, day).
+    ``prev`` is null on the first leg of a (tail, day). The result keeps the
+    group keys, the order keys, ``carried`` and ``keep`` (default: the flight
+    date when present); one output row per input leg, repeats included.
+
+    Exact repeats of a leg (equal in every kept column) are first collapsed
+    to one row with a multiplicity by a partial aggregation, so a flight
+    delivered many times costs one row in the windows; the repeats are
+    generated again at the end with consecutive leg numbers.
     """
     carried = CARRIED if carried is None else carried
+    if keep is None:
+        keep = [c for c in ("flight_date",) if c in legs.columns]
+    cols = list(dict.fromkeys(GROUP + LEG_ORDER + carried + keep))
+    distinct = legs.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+
     bucket = GROUP + [LEG_ORDER[0]]
     inner = Window.partitionBy(*bucket).orderBy(*LEG_ORDER[1:])
     whole_bucket = Window.partitionBy(*bucket)
     row = F.struct(*[F.col(c).alias(c) for c in carried])
-    local = (legs.withColumn("_rn", F.row_number().over(inner))
+    local = (distinct.withColumn("_rk", F.row_number().over(inner))
+             .withColumn("_before", F.coalesce(
+                 F.sum("_m").over(inner.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
              .withColumn("_prev_local", F.lag(row).over(inner))
-             .withColumn("_n", F.count(F.lit(1)).over(whole_bucket)))
-
-    # The last leg of each bucket carries every leg column, so this branch
-    # needs exactly the columns the main branch needs: both read the same
-    # exchange, which Spark reuses -- the legs are scanned and shuffled once.
-    everything = F.struct(*[F.col(c) for c in legs.columns])
-    summary = local.where(F.col("_rn") == F.col("_n")).select(
+             .withColumn("_k", F.count(F.lit(1)).over(whole_bucket))
+             .withColumn("_n", F.sum("_m").over(whole_bucket)))
+
+    # The last row of each bucket carries every column, so this branch needs
+    # exactly the columns the main branch needs: both read the same exchange,
+    # which Spark reuses -- the legs are scanned and shuffled once.
+    everything = F.struct(*[F.col(c) for c in cols])
+    summary = local.where(F.col("_rk") == F.col("_k")).select(
         *bucket, "_n", everything.alias("_all"))
     by_group = Window.partitionBy(*GROUP).orderBy(LEG_ORDER[0])
     summary = summary.select(
@@ -66,10 +82,13 @@ def sequence_legs(legs: DataFrame, carried: list[str] | None = None) -> DataFram
         .alias("_prev_bucket"))
 
     out = local.join(summary, bucket)
-    return (out.withColumn("leg_number", (F.col("_rn") + F.col("_offset")).cast("int"))
-            .withColumn("prev", F.when(F.col("_rn") == 1, F.col("_prev_bucket"))
-                        .otherwise(F.col("_prev_local")))
-            .drop("_rn", "_n", "_offset", "_prev_local", "_prev_bucket"))
+    first_prev = F.when(F.col("_rk") == 1, F.col("_prev_bucket")).otherwise(F.col("_prev_local"))
+    out = out.withColumn("_first_prev", first_prev).withColumn(
+        "_i", F.explode(F.sequence(F.lit(0), (F.col("_m") - 1).cast("int"))))
+    return (out.withColumn("leg_number",
+                           (F.col("_offset") + F.col("_before") + F.col("_i") + 1).cast("int"))
+            .withColumn("prev", F.when(F.col("_i") == 0, F.col("_first_prev")).otherwise(row))
+            .select(*cols, "leg_number", "prev"))
 
 
 def completed(legs: DataFrame) -> DataFrame:

@@ -60,3 +60,21 @@ def test_sequence_splits_hot_group(spark):
     for a, b in zip(by_n, by_n[1:]):
         assert (b["prev"]["scheduled_dep_time"], b["prev"]["flight_number"]) == \
             (a["scheduled_dep_time"], a["flight_number"])
+
+
+def test_sequence_collapses_repeated_legs(spark):
+    """Many exact repeats of one leg are numbered consecutively, each seeing the one before."""
+    # made-up legs: one tail and day, a leg repeated 500 times between two others
+    rows = [("N1", 20240101, 600, "10", "AAA", "BBB", 0, 5, "XX", 0)]
+    rows += [("N1", 20240101, 700, "11", "BBB", "CCC", 20, 30, "XX", 0)] * 500
+    rows += [("N1", 20240101, 800, "12", "CCC", "AAA", 1, 2, "XX", 0)]
+    df = spark.createDataFrame(rows, "tail_number string, date_id int, scheduled_dep_time int, "
+                               "flight_number string, origin_code string, dest_code string, "
+                               "dep_delay_min int, arr_delay_min int, airline_code string, "
+                               "cancelled int")
+    out = sorted(Q.sequence_legs(df).collect(), key=lambda r: r["leg_number"])
+    assert [r["leg_number"] for r in out] == list(range(1, 503))
+    assert out[0]["prev"] is None
+    assert out[1]["prev"]["flight_number"] == "10"
+    assert all(r["prev"]["flight_number"] == "11" for r in out[2:501])
+    assert out[501]["flight_number"] == "12" and out[501]["prev"]["flight_number"] == "11"

@@ -127,3 +127,14 @@ def test_hub_table_on_tables(spark, small_dir):
     for r in table:
         assert r["betweenness_centrality"] == pytest.approx(round(want[r["hub"]], 4), abs=1e-4)
         assert 0.0 <= r["betweenness_centrality"] <= 1.0
+
+
+def test_sampled_estimate_within_bound(spark):
+    edges = random_edges(seed=5, n=20, m=70)
+    df = edge_frame(spark, edges)
+    exact = {r["hub"]: r["betweenness"] for r in G.betweenness(df).collect()}
+    k = 10
+    est = {r["hub"]: r["betweenness"] for r in G.betweenness_sampled(df, k, seed=42).collect()}
+    bound = G.sampling_error_bound(len(exact), k)
+    misses = sum(abs(est[v] - exact[v]) > bound for v in exact)
+    assert misses <= max(1, len(exact) // 10)

@@ -145,3 +145,10 @@ def test_screens_from_loaded_star_match_raw(spark, small_dir):
     assert M.flight_kpis(raw_t.legs()).collect() == M.flight_kpis(wh_t.legs()).collect()
     x, y = Q.tail_leg_sequence(raw_t.legs()), Q.tail_leg_sequence(wh_t.legs())
     assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+
+
+def test_minutes_to_clock(spark):
+    from tarmac.functions.parse import hhmm_from_minutes
+    df = spark.createDataFrame([(0,), (59,), (545,), (1439,), (1440,), (1500,)], "m int")
+    got = [r[0] for r in df.select(hhmm_from_minutes("m")).collect()]
+    assert got == [0, 59, 905, 2359, 0, 100]

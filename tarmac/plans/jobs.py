@@ -9,6 +9,8 @@ unless the caller passes a warehouse folder to the plan function directly.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import anomaly as A
@@ -26,7 +28,7 @@ from tarmac.plans import audit as AU
 from tarmac.plans import loads as L
 from tarmac.plans import presets as PR
 from tarmac.operators.star import Tables, select_flights as _select, star_view
-from tarmac.session import scratch_dir
+from tarmac.session import checkpoint_dir, scratch_dir
 from tarmac.sources.tables import read_table
 
 
@@ -334,19 +336,29 @@ def model_category_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RK.category_catalog(delay_training_features(spark, tables_dir))
 
 
+def default_model_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the model trained on the tables in ``tables_dir`` is kept (shared folder)."""
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_dir(spark)}/delay-model-{digest}"
+
+
 def train_delay_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                       max_iter: int = 150) -> DataFrame:
-    """Fit, evaluate on the held-out fifth, save; returns the metrics row."""
+    """Fit, evaluate on the held-out fifth, save; returns the metrics row.
+
+    The model is saved where scoring looks for it, so later scoring reuses it.
+    """
     features = delay_training_features(spark, tables_dir)
     model, metrics, catalog = RK.train(features, max_iter=max_iter)
-    RK.save_model(model, metrics, catalog, model_dir or scratch_dir(spark, "delay-model"))
-    return metrics
+    path = model_dir or default_model_dir(spark, tables_dir)
+    RK.save_model(model, metrics, catalog, path)
+    return spark.read.parquet(f"{path}/metrics")
 
 
 def score_risk_inquiries(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                          max_iter: int = 150) -> DataFrame:
     """Score every inquiry with the saved model (trained first when none is saved)."""
-    path = model_dir or scratch_dir(spark, "delay-model")
+    path = model_dir or default_model_dir(spark, tables_dir)
     model = RK.load_model(spark, path)
     if model is None:
         model, metrics, catalog = RK.train(delay_training_features(spark, tables_dir),
@@ -366,7 +378,7 @@ def intraday_risk_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serve_delay_risk(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     return RK.serve(spark, read_table(spark, tables_dir, "risk_inquiries"),
-                    model_dir or scratch_dir(spark, "delay-model"),
+                    model_dir or default_model_dir(spark, tables_dir),
                     delay_training_features(spark, tables_dir))
 
 

@@ -70,3 +70,13 @@ def test_adhoc_sql(spark, small_dir):
     assert out["n"] == legs
     names = J.adhoc_sql_query(spark, small_dir, "SELECT * FROM airlines").count()
     assert names >= spark.read.parquet(f"{small_dir}/airline_dim.parquet").count()
+
+
+def test_snapshot_equals_merged_view(spark, small_dir):
+    clean = Tables.read(spark, small_dir).clean()
+    table = scratch_dir(spark, "cur-snap-src")
+    CR.apply_deliveries(clean, table)
+    snap = CR.snapshot_current_flights(spark, table, scratch_dir(spark, "cur-snap"))
+    merged = CR.current_flights(spark, table)
+    assert snap.count() == merged.count()
+    assert snap.exceptAll(merged).count() == 0

@@ -42,8 +42,8 @@ def sequence_legs(legs: DataFrame, carried: list[str] | None = None,
     """Add ``leg_number`` (1-based, in LEG_ORDER) and ``prev`` (struct of the leg before).
 
     ``prev`` is null on the first leg of a (tail, day). The result keeps the
-    group keys, the order keys, ``carried`` and ``keep`` (default: the flight
-    date when present); one output row per input leg, repeats included.
+    group keys, the order keys, ``carried`` and ``keep``; one output row per
+    input leg, repeats included.
 
     Exact repeats of a leg (equal in every kept column) are first collapsed
     to one row with a multiplicity by a partial aggregation, so a flight
@@ -51,8 +51,7 @@ def sequence_legs(legs: DataFrame, carried: list[str] | None = None,
     generated again at the end with consecutive leg numbers.
     """
     carried = CARRIED if carried is None else carried
-    if keep is None:
-        keep = [c for c in ("flight_date",) if c in legs.columns]
+    keep = keep or []
     cols = list(dict.fromkeys(GROUP + LEG_ORDER + carried + keep))
     distinct = legs.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
 
@@ -173,16 +172,16 @@ def three_leg_delay_chains(legs: DataFrame, min_delay: int = 15) -> DataFrame:
     """
     seq = sequence_legs(completed(legs).where(F.col("tail_number") != "UNKNOWN"))
     first3 = seq.where(F.col("leg_number") <= 3).select(
-        *GROUP, "leg_number", "flight_date",
+        *GROUP, "leg_number",
         F.struct("airline_code", L.route_label("origin_code", "dest_code").alias("route"),
                  "dep_delay_min", "arr_delay_min").alias("leg"))
     chains = first3.groupBy(*GROUP).agg(
-        F.max("flight_date").alias("full_date"),
         *[F.max(F.when(F.col("leg_number") == k, F.col("leg"))).alias(f"l{k}") for k in (1, 2, 3)])
     chains = chains.where(F.col("l1").isNotNull() & F.col("l2").isNotNull()
                           & F.col("l3").isNotNull() & (F.col("l1.arr_delay_min") > min_delay))
+    full_date = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
     return chains.select(
-        "tail_number", "full_date", F.col("l1.airline_code").alias("airline_code"),
+        "tail_number", full_date.alias("full_date"), F.col("l1.airline_code").alias("airline_code"),
         F.col("l1.route").alias("leg1_route"), F.col("l1.arr_delay_min").alias("leg1_arr_delay"),
         F.col("l2.route").alias("leg2_route"), F.col("l2.dep_delay_min").alias("leg2_dep_delay"),
         F.col("l2.arr_delay_min").alias("leg2_arr_delay"),

@@ -58,7 +58,8 @@ class Tables:
         """Analytic inputs from a loaded star instead of raw files.
 
         The fact rows are already typed and trimmed, so screens skip the text
-        parsing entirely; the stored dimensions hold every member.
+        parsing entirely; the stored dimensions hold every member. There are
+        no raw lines here, so ``clean()`` is empty; use ``legs()``.
         """
         from tarmac.sources import schemas as SC
         root = warehouse_dir.rstrip("/")
@@ -69,7 +70,8 @@ class Tables:
                                                    "dest_airport_id", "run_id", "load_source")])
         empty_carriers = spark.createDataFrame([], SC.CARRIER_REF)
         empty_airports = spark.createDataFrame([], SC.AIRPORT_REF)
-        return cls(fact.limit(0), empty_carriers, empty_airports,
+        no_raw = spark.createDataFrame([], SC.FEDERAL_RAW)
+        return cls(no_raw, empty_carriers, empty_airports,
                    spark.read.schema(SC.AIRLINES).parquet(f"{root}/airlines"),
                    spark.read.schema(SC.AIRPORTS).parquet(f"{root}/airports"),
                    loaded_legs=legs)

@@ -152,3 +152,15 @@ def test_minutes_to_clock(spark):
     df = spark.createDataFrame([(0,), (59,), (545,), (1439,), (1440,), (1500,)], "m int")
     got = [r[0] for r in df.select(hhmm_from_minutes("m")).collect()]
     assert got == [0, 59, 905, 2359, 0, 100]
+
+
+def test_sample_check_and_issue_log(spark, small_dir):
+    full = J.validate_flight_quality(spark, small_dir)
+    sample = J.validate_flight_sample(spark, small_dir)  # the table is smaller than the sample
+    assert sample.exceptAll(full).count() == 0 and full.exceptAll(sample).count() == 0
+    fewer = J.validate_flight_sample(spark, small_dir, rows=100).collect()
+    assert all(r["violations"] <= 100 for r in fewer)
+    newest = J.recent_quality_issues(spark, small_dir, n=5)
+    rows = newest.collect()
+    assert 0 < len(rows) <= 5
+    assert {"run_id", "issue_type", "record_ref", "violations", "detected_at"} <= set(newest.columns)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,11 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def strings(values: Iterable[str | None]) -> pd.Series:
+    """Strings for Arrow, as one plain column whatever string type pandas would pick."""
+    return pd.Series(list(values), dtype=object)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """Remainder that assigns a document to a fold; null where the id is null."""
     return F.crc32(doc_id.cast("string")) % folds

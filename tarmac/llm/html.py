@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tarmac.llm.common import strings
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>"
     r"|<(script|style|noscript|template|svg|textarea|iframe|select|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)"
@@ -193,6 +195,6 @@ def extract_main_text(html: str) -> Column:
 
     @F.pandas_udf("string")
     def extracted(pages: pd.Series) -> pd.Series:
-        return pages.map(lambda x: main_text(x or ""))
+        return strings(main_text(x or "") for x in pages)
 
     return extracted(html)

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import pinned, sample_rows
+from tarmac.llm.common import pinned, sample_rows, strings
 
 FAMILIES = {
     "germanic": ["en", "de", "nl", "sv", "da", "no", "is"],
@@ -148,6 +148,7 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     @F.pandas_udf("lang string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
         letters = _letters()
-        return pd.DataFrame([model.predict(profile(x or "", letters)) for x in texts], columns=["lang", "score"])
+        found = [model.predict(profile(x or "", letters)) for x in texts]
+        return pd.DataFrame({"lang": strings(x for x, _ in found), "score": [x for _, x in found]})
 
     return predicted.asNondeterministic()(text)

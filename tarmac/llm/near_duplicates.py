@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import pinned, text_key
@@ -131,13 +131,13 @@ def _bridges(table: np.ndarray, left: np.ndarray, right: np.ndarray, keys: list[
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """doc_id, text_key, class_id, n_links and n_copies for each row of ``docs`` (doc_id, text).
+    """doc_id, class_id, n_links, n_copies, text_key and class_key for each row of ``docs`` (doc_id, text).
 
     class_id is the least doc_id among documents connected by equal texts or by
     a Jaccard similarity of at least ``threshold`` on five-word runs; n_links
     counts the other texts that reach it, n_copies the rows with the same text.
     A null text is the empty one; texts without words equal only themselves.
-    A class whose ids are all null has a null class_id.
+    A class whose ids are all null has a null class_id; class_key tells all classes apart.
     """
     depth = prefix_depth(threshold)
 
@@ -175,5 +175,19 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     known = (texts.drop("prefixes").join(classes.withColumnRenamed("id", "key"), "key", "left").join(links, "key", "left")
              .withColumn("component", F.coalesce("component", "key")))
     leaders = known.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    labelled = known.join(leaders, "component").select("key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
-    return rows.select("doc_id", "key").join(labelled, "key").select("doc_id", F.col("key").alias("text_key"), "class_id", "n_links", "n_copies")
+    labelled = known.join(leaders, "component").select(
+        "key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies", F.col("component").alias("class_key"))
+    return rows.select("doc_id", "key").join(labelled, "key").select(
+        "doc_id", "class_id", "n_links", "n_copies", F.col("key").alias("text_key"), "class_key")
+
+
+def one_of_each_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` with one row of each class of near duplicates: that with the least doc_id (nulls first)."""
+
+    def row_key(key: Column) -> Column:
+        return F.md5(F.concat_ws(":", F.hex(key), F.col("doc_id").cast("string")))
+
+    found = near_duplicates(docs, threshold)
+    kept = (found.groupBy("class_key").agg(F.min(F.struct("doc_id", "text_key")).alias("r")).select("r.*")
+            .select(row_key(F.col("text_key")).alias("_row")))
+    return docs.withColumn("_row", row_key(text_key(F.col("text")))).join(kept, "_row").dropDuplicates(["_row"]).drop("_row")

@@ -93,6 +93,11 @@ def _join(items: list[list[dict]], capacity: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["fill", "members"])
 
 
+def default_tokenizer() -> str:
+    """Path of the tokenizer that ``TOKENIZER_DIR`` provides."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1, slack: int = 4,
                    merged: int = 8, items_per_task: int = 100_000) -> DataFrame:
     """Pieces of ``docs`` (doc_id, text) with their place: sequence_id and offset.

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import pinned
+from tarmac.llm.common import pinned, strings
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -174,8 +174,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
             spans = [accepted(x, weights) for x in frame["spans"]]
             out = {"doc_id": frame["doc_id"].astype("Int64")}
             out |= {f"n_{name}": [sum(s[0] == k for s in x) for x in spans] for k, name in enumerate(KINDS)}
-            out["base_sha256"] = [hashlib.sha256(listed([s for s in x if s[0] < 4]).encode()).hexdigest() for x in spans]
-            out["spans"] = [listed(x) for x in spans]
+            out["base_sha256"] = strings(hashlib.sha256(listed([s for s in x if s[0] < 4]).encode()).hexdigest() for x in spans)
+            out["spans"] = strings(listed(x) for x in spans)
             yield pd.DataFrame(out)
 
     return found.mapInPandas(summed, "doc_id long, " + ", ".join(f"n_{x} long" for x in KINDS) + ", base_sha256 string, spans string")
@@ -194,6 +194,6 @@ def masked(text: Column, weights: np.ndarray) -> Column:
 
     @F.pandas_udf("string")
     def apply(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda x: None if x is None else mask(x))
+        return strings(None if x is None else mask(x) for x in texts)
 
     return apply(text)

@@ -1,7 +1,5 @@
 """Corpus jobs over stored tables: each takes (spark, tables_dir) and returns a DataFrame."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,20 +8,17 @@ from tarmac.llm.decontamination import contaminated_documents
 from tarmac.llm.html import extract_main_text
 from tarmac.llm.language import identify_language, train_language_model
 from tarmac.llm.near_duplicates import near_duplicates
-from tarmac.llm.packing import pack_documents
+from tarmac.llm.packing import default_tokenizer, pack_documents
 from tarmac.llm.personal_data import personal_data
 from tarmac.llm.quality import quality_verdicts
 from tarmac.llm.repeated_passages import repeated_bytes
 from tarmac.llm.sharding import document_sizes, shuffle_into_shards
 from tarmac.llm.toxicity import toxicity_score, train_toxicity
 
-TOKENIZER = "word_bpe_49k.json"
-
-
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as pieces of training sequences of at most 4096 tokens."""
     docs = read_documents(spark, tables_dir)
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return pack_documents(docs, default_tokenizer())
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +49,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near duplicates of every document, with its number of links."""
-    return near_duplicates(read_documents(spark, tables_dir)).drop("text_key")
+    return near_duplicates(read_documents(spark, tables_dir)).drop("text_key", "class_key")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

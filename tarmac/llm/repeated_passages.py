@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import pinned, text_key
+from tarmac.llm.common import pinned, strings, text_key
 
 CORE = 100
 BLOCK = 1 << 20
@@ -68,10 +68,10 @@ def _stretch(at: int, size: int, length: int) -> tuple[int, int]:
 def string_hashes(context: bytes, length: int) -> np.ndarray:
     """A hash of each string of ``length`` bytes in a short context."""
     data = np.frombuffer(context, np.uint8).astype(np.uint64) + np.uint64(1)
-    powers = np.cumprod(np.full(len(data) + 1, 0x5851F42D4C957F2D, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * powers[:-1])])
+    powers = np.cumprod(np.full(2 * length, 0x5851F42D4C957F2D, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * powers[:len(data)])])
     count = len(data) - length + 1
-    return (sums[length:] - sums[:count]) * powers[:count][::-1]
+    return (sums[length:] - sums[:count]) * powers[::-1][:count]
 
 
 def _runs(places: np.ndarray) -> list[tuple[int, int]]:
@@ -172,7 +172,8 @@ def cut_text(text: str, cuts: str) -> Column:
 
     @F.pandas_udf("n_removed long, n_spans long, kept_sha256 string")
     def left(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cut(x.encode(), y) for x, y in zip(texts, places)], columns=["n_removed", "n_spans", "kept_sha256"])
+        out = [_cut(x.encode(), y) for x, y in zip(texts, places)]
+        return pd.DataFrame({"n_removed": [x for x, _, _ in out], "n_spans": [x for _, x, _ in out], "kept_sha256": strings(x for _, _, x in out)})
 
     return left(text, cuts)
 

@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import pinned, sample_rows
+from tarmac.llm.common import pinned, sample_rows, strings
 
 #: Everyday insults that need no labelled data.
 INSULTS = ("idiot", "moron", "stupid", "scum", "trash", "worthless", "pathetic", "disgusting", "loser", "clown",
@@ -75,8 +75,8 @@ class Lexicon:
             node, row, depth = todo.pop()
             if "end" in node and row[n] <= allowed:
                 best = row[n] if best is None else min(best, row[n])
-            if "stem" in node and min(row) <= (1 if depth >= 6 else 0) and row[0]:
-                best = min(row) if best is None else min(best, min(row))
+            if "stem" in node and depth <= n and row[depth] == 0:
+                best = 0
             if min(row) > allowed:
                 continue
             for letter, child in node.items():
@@ -137,11 +137,11 @@ def learn_terms(labelled: DataFrame, limit: int = 500, evidence: float = 14.0) -
                 terms = words | {w[:k] + STEM for w in words for k in range(4, 9) if len(w) > k}
                 (toxic if label else clean).update(x for x in terms if len(x) > 3)
                 texts[label] += 1
-        keys = [x for x in toxic]
-        yield pd.DataFrame({"term": keys, "toxic": [toxic[x] for x in keys], "clean": [clean[x] for x in keys]})
+        keys = list(toxic)
+        yield pd.DataFrame({"term": strings(keys), "toxic": [toxic[x] for x in keys], "clean": [clean[x] for x in keys]})
         rest = [x for x in clean if x not in toxic]
-        yield pd.DataFrame({"term": rest, "toxic": 0, "clean": [clean[x] for x in rest]})
-        yield pd.DataFrame({"term": [""], "toxic": [texts[1]], "clean": [texts[0]]})
+        yield pd.DataFrame({"term": strings(rest), "toxic": 0, "clean": [clean[x] for x in rest]})
+        yield pd.DataFrame({"term": strings([""]), "toxic": [texts[1]], "clean": [texts[0]]})
 
     counts = pinned(labelled.select("text", "toxic").mapInPandas(counted, "term string, toxic long, clean long")
                     .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 2 or term = ''"))
@@ -155,7 +155,8 @@ def learn_terms(labelled: DataFrame, limit: int = 500, evidence: float = 14.0) -
             .orderBy(F.desc("gain"), F.length("term"), "term").limit(limit).collect())
     chosen: list[str] = []
     for row in rows:
-        if not any(row["term"].startswith(x.rstrip(STEM)) for x in chosen):
+        term = row["term"].rstrip(STEM)
+        if not any(x.startswith(term) for x in INSULTS) and not any(term.startswith(x.rstrip(STEM)) for x in chosen):
             chosen.append(row["term"])
     return chosen
 

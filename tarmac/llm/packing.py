@@ -9,15 +9,19 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tarmac.llm.common import pinned
 
-CACHE = 400_000
+CACHE = 1_000_000
+MARKS = ".,;:!?%&*#$|"
+BAR = "|"
 #: What the word cache can't split: control characters that only Python takes for white space, and special tokens.
 WHOLE = re.compile(r"[\x1c-\x1f]|<\|")
 MEMBERS = ("doc_id", "piece", "start", "length", "ids_crc32")
@@ -25,32 +29,51 @@ BINS = ("fill int, members array<struct<doc_id: long, piece: int, start: long, l
 
 
 class WordEncoder:
-    """Token ids of whole texts as little-endian bytes, with the ids of frequent words kept.
+    """Token ids of whole texts as little-endian bytes, with the ids of words kept.
 
-    For tokenizers that drop white space: there, a text's ids are those of its words in a row.
+    For tokenizers that ignore case, drop white space and cut runs of letters
+    from what follows them: there, a text's ids are those of its parts in a row.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.words: dict[str, bytes] = {}
 
+    @classmethod
+    @lru_cache(maxsize=1)
+    def shared(cls, tokenizer_json: str) -> "WordEncoder":
+        """One encoder for all tasks that a Python worker runs."""
+        return cls(tokenizer_json)
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Keeps the ids of words. They are encoded in one go, with a bar between them that is a token of its own."""
+        odd = [w for w in words if BAR in w]
+        self.words.update(zip(odd, self._ids(odd)))
+        plain = [w for w in words if BAR not in w]
+        bar, joined = self._ids([BAR, f" {BAR} ".join([*plain, ""])])
+        ends = np.flatnonzero(np.frombuffer(joined, "<u4") == np.frombuffer(bar, "<u4")[0]) * 4
+        starts = np.append(0, ends[:-1] + 4)
+        self.words.update(zip(plain, (joined[a:b] for a, b in zip(starts.tolist(), ends.tolist()))))
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
             if WHOLE.search(text):
                 yield self._ids([text])[0]
                 continue
-            words = (text.lower() if text.isascii() else text).split()
-            new = list(set(words) - self.words.keys())
-            self.words.update(zip(new, self._ids(new)))
-            yield b"".join(map(self.words.__getitem__, words))
-            if len(self.words) > CACHE:
-                self.words.clear()
+            words = (text if "Σ" in text else text.lower()).split()
+            known = self.words
+            new = {w: w.rstrip(MARKS) for w in set(words) if w not in known}
+            new = {w: stem if stem.isalpha() else w for w, stem in new.items()}
+            parts = list({x for w, stem in new.items() for x in (stem, w[len(stem):]) if x and x not in known})
+            self._learn(parts)
+            known.update({w: known[stem] + known[w[len(stem):]] for w, stem in new.items() if len(stem) < len(w)})
+            yield b"".join(map(known.__getitem__, words))
+            if len(known) > CACHE:
+                known.clear()
 
 
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
@@ -114,7 +137,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     end = np.array([end_id], "<u4").tobytes()
 
     def pack_texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, items = WordEncoder(tokenizer_json), []
+        encoder, items = WordEncoder.shared(tokenizer_json), []
         for frame in frames:
             for doc_id, ids in zip(frame["doc_id"].astype(object), encoder.encode([x or "" for x in frame["text"]])):
                 ids += end

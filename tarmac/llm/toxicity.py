@@ -95,7 +95,7 @@ def term_hits(text: str, lexicon: Lexicon, known: dict[str, int]) -> list[float]
     """
     tokens = text.lower().split()
     seen = set(tokens)
-    for token in seen - known.keys():
+    for token in [x for x in seen if x not in known]:
         whole = EDGES.sub("", token)
         found = [lexicon.match(x) for x in {whole, *INNER.split(whole)} if len(x) > 2]
         known[token] = min((x for x in found if x is not None), default=-1)

@@ -49,11 +49,11 @@ def anchors(data: bytes, length: int) -> np.ndarray:
         if len(part) < length:
             break
         grams, width = part.astype(np.uint32) + np.uint32(1), 1
-        while width < 32:
-            grams = grams[:-width] * np.uint32(0x9E3779B1 + 2 * width) + grams[width:]
+        while width < CORE:
+            step = min(width, CORE - width)
+            grams = grams[:-step] * np.uint32(0x9E3779B1 + 2 * width) + grams[step:]
             grams ^= grams >> np.uint32(15)
-            width *= 2
-        grams = grams[:len(part) - CORE + 1]
+            width += step
         least = _slide(grams, window, np.minimum)
         edge = np.zeros(window - 1, np.uint32)
         found.append(start + np.flatnonzero(_slide(np.concatenate([edge, least, edge]), window, np.maximum) == grams))
@@ -65,6 +65,26 @@ def _stretch(at: int, size: int, length: int) -> tuple[int, int]:
     return max(0, at - (length - CORE)), min(size, at + length)
 
 
+def _ranked(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[dict]]:
+    """Anchors with the hashes of their core and of their whole stretch.
+
+    Of equal stretches within the text only the first is listed, with its
+    number; what they cover is repeated for sure and returned as intervals.
+    """
+    at = anchors(data, length)
+    ends = [_stretch(i, len(data), length) for i in at.tolist()]
+    span = np.array([xxhash.xxh3_64_intdigest(data[a:b], i - a) for i, (a, b) in zip(at.tolist(), ends)], np.uint64).view(np.int64)
+    _, first, which, uses = np.unique(span, return_index=True, return_inverse=True, return_counts=True)
+    own: list[dict] = []
+    for i in np.flatnonzero(uses[which] > 1).tolist():
+        if own and ends[i][0] <= own[-1]["to"]:
+            own[-1]["to"] = ends[i][1]
+        else:
+            own.append({"from": ends[i][0], "to": ends[i][1]})
+    core = np.array([xxhash.xxh3_64_intdigest(data[i:i + CORE]) for i in at[first].tolist()], np.uint64).view(np.int64)
+    return at[first].astype(np.int32), core, span[first], uses.astype(np.int32), own
+
+
 def string_hashes(context: bytes, length: int) -> np.ndarray:
     """A hash of each string of ``length`` bytes in a short context."""
     data = np.frombuffer(context, np.uint8).astype(np.uint64) + np.uint64(1)
@@ -117,17 +137,9 @@ def _refine_crowded(contexts: DataFrame, length: int) -> DataFrame:
 def repeated_intervals(docs: DataFrame, length: int = 400) -> DataFrame:
     """Distinct texts that lose bytes: key, text and ``cuts`` (from, to), which may overlap."""
 
-    @F.pandas_udf("at array<int>, core array<long>, span array<long>")
+    @F.pandas_udf("at array<int>, core array<long>, span array<long>, uses array<int>, own array<struct<from: int, to: int>>")
     def ranked(texts: pd.Series) -> pd.DataFrame:
-        out = []
-        for text in texts:
-            data = (text or "").encode()
-            at = anchors(data, length)
-            core = np.array([xxhash.xxh3_64_intdigest(data[i:i + CORE]) for i in at], np.uint64).view(np.int64)
-            spans = [(i, *_stretch(i, len(data), length)) for i in at.tolist()]
-            span = np.array([xxhash.xxh3_64_intdigest(data[a:b], i - a) for i, a, b in spans], np.uint64).view(np.int64)
-            out.append((at.astype(np.int32), core, span))
-        return pd.DataFrame(out, columns=["at", "core", "span"])
+        return pd.DataFrame([_ranked((x or "").encode(), length) for x in texts], columns=["at", "core", "span", "uses", "own"])
 
     @F.pandas_udf("array<struct<at: int, core: long, span: long, single: boolean, crowded: boolean, left: int, context: binary>>")
     def around(texts: pd.Series, marks: pd.Series) -> pd.Series:
@@ -143,18 +155,19 @@ def repeated_intervals(docs: DataFrame, length: int = 400) -> DataFrame:
 
     texts = pinned(docs.select("doc_id", text_key(F.col("text")).alias("key"), ranked("text").alias("r"))
                    .groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("r").alias("r")))
-    places = texts.select("key", F.explode(F.arrays_zip("r.at", "r.core", "r.span")).alias("p")).select("key", "p.*")
-    buckets = places.groupBy("core").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    places = texts.select("key", F.explode(F.arrays_zip("r.at", "r.core", "r.span", "r.uses")).alias("p")).select("key", "p.*")
+    buckets = places.groupBy("core").agg(F.sum("uses").alias("members")).where("members > 1")
     shared = pinned(places.join(buckets.select("core"), "core"))
-    spans = shared.groupBy("core", "span").agg(F.count(F.lit(1)).alias("uses"), F.min(F.struct("key", "at")).alias("least"))
+    spans = shared.groupBy("core", "span").agg(F.sum("uses").alias("uses"), F.min(F.struct("key", "at")).alias("least"))
     mixed = (spans.groupBy("core").agg(F.count(F.lit(1)).alias("spans"), F.min("uses").alias("fewest"))
              .select("core", ((F.col("spans") > 1) & (F.col("fewest") == 1)).alias("open"), (F.col("spans") > CROWDED).alias("crowded")))
-    marks = (shared.join(spans.join(mixed, "core"), ["core", "span"])
+    marks = (shared.drop("uses").join(spans.join(mixed, "core"), ["core", "span"])
              .select("key", F.struct("at", "core", "span", (F.col("uses") == 1).alias("single"), "crowded",
                                      (F.col("open") & (F.struct("key", "at") == F.col("least"))).alias("sample")).alias("m"))
-             .groupBy("key").agg(F.collect_list("m").alias("marks")).join(texts.select("key", "first_id"), "key"))
+             .groupBy("key").agg(F.collect_list("m").alias("marks"))
+             .join(texts.select("key", "first_id", F.col("r.own").alias("own")), "key"))
     held = pinned(docs.select("doc_id", "text", text_key(F.col("text")).alias("key")).join(marks, "key")
-                  .where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("key", "text", "marks"))
+                  .where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("key", "text", "marks", "own"))
 
     contexts = held.select("key", F.explode(around("text", "marks")).alias("c")).select("key", "c.*")
     fine = (contexts.where("not crowded").withColumn("group", F.pmod(F.xxhash64("core"), F.lit(max(1, shared.count() // GROUP))))
@@ -164,7 +177,7 @@ def repeated_intervals(docs: DataFrame, length: int = 400) -> DataFrame:
     whole = F.transform(F.filter("marks", lambda m: ~m["single"]), lambda m: F.struct(
         F.greatest(m["at"] - (length - CORE), F.lit(0)).alias("from"), (m["at"] + length).alias("to")))
     return (held.join(partial, "key", "left")
-            .select("key", "text", F.concat(whole, F.coalesce("cuts", F.array().cast("array<struct<from:int,to:int>>"))).alias("cuts")))
+            .select("key", "text", F.concat("own", whole, F.coalesce("cuts", F.array().cast("array<struct<from:int,to:int>>"))).alias("cuts")))
 
 
 def cut_text(text: str, cuts: str) -> Column:

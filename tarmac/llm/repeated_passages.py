@@ -128,9 +128,9 @@ def _refine_crowded(contexts: DataFrame, length: int) -> DataFrame:
         return parts.map(lambda x: string_hashes(x, length).view(np.int64).tolist())
 
     rows = (contexts.dropDuplicates(["core", "span"]).select("key", "at", "left", "single", "core", F.posexplode(strings("context")).alias("i", "string"))
-            .withColumn("rel", F.col("i") - F.col("left")))
-    twice = rows.groupBy("core", "rel", "string").count().where("count > 1").drop("count")
-    return (rows.where("single").join(twice, ["core", "rel", "string"])
+            .withColumn("rel", F.col("i") - F.col("left")).withColumn("string", F.xxhash64("string", "rel")))
+    twice = rows.groupBy("core", "string").count().where("count > 1").drop("count")
+    return (rows.where("single").join(twice, ["core", "string"])
             .select("key", (F.col("at") + F.col("rel")).alias("from"), (F.col("at") + F.col("rel") + length).alias("to")))
 
 
@@ -153,6 +153,7 @@ def repeated_intervals(docs: DataFrame, length: int = 400) -> DataFrame:
             out.append(found)
         return pd.Series(out)
 
+    docs = docs.where(F.octet_length("text") >= length)
     texts = pinned(docs.select("doc_id", text_key(F.col("text")).alias("key"), ranked("text").alias("r"))
                    .groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("r").alias("r")))
     places = texts.select("key", F.explode(F.arrays_zip("r.at", "r.core", "r.span", "r.uses")).alias("p")).select("key", "p.*")

@@ -19,6 +19,11 @@ WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
               + "\u2028\u2029\u202f\u205f\u3000")
 
 
+# Letters that no decimal number has. A plain cast would take the type suffixes
+# of '12d' and '7F', and the words NaN and Infinity, for numbers.
+NOT_DECIMAL = "[A-DF-Za-df-z]"
+
+
 def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -40,18 +45,21 @@ def lenient_int(c) -> Column:
     """
     if isinstance(c, str):
         # One parsed SQL expression: cheaper to build than a chain of Column calls.
-        d = f"try_cast(CAST({_sql_name(c)} AS STRING) AS DOUBLE)"
-        return F.expr(f"coalesce(try_cast(CASE WHEN isnan({d}) THEN NULL ELSE {d} END AS INT), 0)")
-    as_double = col_of(c).cast("string").try_cast("double")
-    finite = F.when(F.isnan(as_double), F.lit(None)).otherwise(as_double)
-    return F.coalesce(finite.try_cast("int"), F.lit(0))
+        text = f"CAST({_sql_name(c)} AS STRING)"
+        return F.expr(f"coalesce(try_cast(CASE WHEN NOT {text} RLIKE '{NOT_DECIMAL}' "
+                      f"THEN try_cast({text} AS DOUBLE) END AS INT), 0)")
+    return F.coalesce(lenient_int_or_null(c), F.lit(0))
 
 
 def lenient_int_or_null(c) -> Column:
     """As lenient_int but missing or unparsable text stays null."""
-    as_double = col_of(c).cast("string").try_cast("double")
-    finite = F.when(F.isnan(as_double), F.lit(None)).otherwise(as_double)
-    return finite.try_cast("int")
+    return decimal_or_null(c).try_cast("int")
+
+
+def decimal_or_null(c) -> Column:
+    """Text as a double if it is a decimal number, else null."""
+    text = col_of(c).cast("string")
+    return F.when(~text.rlike(NOT_DECIMAL), text.try_cast("double"))
 
 
 def flight_date_from_text(c) -> Column:
@@ -88,9 +96,7 @@ def hhmm_from_minutes(minutes) -> Column:
 
 def hour_of_clock(c, missing: int = 1200) -> Column:
     """Hour of an HHMM clock value given as text; missing counts as ``missing``; 0-23."""
-    as_double = col_of(c).cast("string").try_cast("double")
-    v = F.coalesce(F.when(F.isnan(as_double), F.lit(None)).otherwise(as_double),
-                   F.lit(float(missing)))
+    v = F.coalesce(decimal_or_null(c), F.lit(float(missing)))
     return F.least(F.greatest(F.floor(v / 100), F.lit(0)), F.lit(23)).cast("int")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import labels as L
+from tarmac.functions import parse as P
 from tarmac.operators import star as S
 from tarmac.operators.clean import CLEAN_FLIGHTS_SQL as _CLEAN_SQL
 from tarmac.operators.star import STAR_SQL as _STAR_SQL
@@ -80,6 +81,27 @@ def route_aggregates(legs: DataFrame) -> DataFrame:
                  F.avg("dep_delay_min").alias("_avg_dep")))
 
 
+def route_delay_by_hour(legs: DataFrame, clock: str) -> DataFrame:
+    """Completed legs and mean arrival delay per route and hour of the clock text in ``clock``."""
+    return (_completed(legs).groupBy("origin_code", "dest_code", P.hour_of_clock(clock).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("flights"), F.avg("arr_delay_min").alias("avg_arr_delay")))
+
+
+def carrier_cancellation_reasons(legs: DataFrame, tables: S.Tables) -> DataFrame:
+    """Cancelled legs per carrier and reason; a missing reason is an empty text."""
+    counts = (legs.where("cancelled = 1").groupBy("airline_code", "cancellation_reason")
+              .agg(F.count(F.lit(1)).alias("cancellations")))
+    return S.with_airline_name(counts, tables).select(
+        "airline_code", "airline_name", "cancellation_reason", "cancellations")
+
+
+def tail_daily_utilization(legs: DataFrame, block: str) -> DataFrame:
+    """Completed legs per tail and day, with scheduled minutes (text column ``block``) and miles."""
+    return (_completed(legs).groupBy("tail_number", "date_id")
+            .agg(F.count(F.lit(1)).alias("legs"), F.sum(P.lenient_int(block)).alias("block_minutes"),
+                 F.sum("distance_miles").alias("distance_miles")))
+
+
 def route_performance(legs: DataFrame, tables: S.Tables) -> DataFrame:
     routes = route_aggregates(legs)
     routes = S.with_airport(routes, tables, "origin_code", "orig",

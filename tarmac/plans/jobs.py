@@ -10,8 +10,10 @@ unless the caller passes a warehouse folder to the plan function directly.
 from __future__ import annotations
 
 import hashlib
+import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators import anomaly as A
 from tarmac.operators import corrections as CR
@@ -22,11 +24,12 @@ from tarmac.operators import metrics as M
 from tarmac.operators import rankings as R
 from tarmac.operators import risk as RK
 from tarmac.operators import sequence as Q
-from tarmac.operators.clean import APPLY_CAUSE_RULE_COLUMNS, clean_flights
+from tarmac.operators.clean import APPLY_CAUSE_RULE_COLUMNS, clean_flights, has_codes
 from tarmac.operators.clean import apply_cause_rule as apply_rule
 from tarmac.plans import audit as AU
 from tarmac.plans import loads as L
 from tarmac.plans import presets as PR
+from tarmac.plans.warehouse import Warehouse
 from tarmac.operators.star import Tables, select_flights as _select, star_view
 from tarmac.session import checkpoint_dir, scratch_dir
 from tarmac.sources.tables import read_table
@@ -196,10 +199,40 @@ def route_anomalies_top(spark: SparkSession, tables_dir: str, n: int = 20, floor
     return A.route_anomalies_top(legs, n=n, floor=floor)
 
 
+def route_delay_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean arrival delay per route and scheduled hour, from flown legs."""
+    legs = clean_flights(read_table(spark, tables_dir, "flight_records"), where=has_codes(), keep=["CRS_DEP_TIME"])
+    return M.route_delay_by_hour(legs, "CRS_DEP_TIME")
+
+
+def carrier_cancellation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled legs per carrier and reason code."""
+    t = _tables(spark, tables_dir)
+    return M.carrier_cancellation_reasons(t.legs(), t)
+
+
+def tail_daily_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legs, scheduled block minutes and distance per tail and day."""
+    legs = clean_flights(read_table(spark, tables_dir, "flight_records"), where=has_codes(), keep=["CRS_ELAPSED_TIME"])
+    return M.tail_daily_utilization(legs, "CRS_ELAPSED_TIME")
+
+
 # --- quality ----------------------------------------------------------------------------
 
-def validate_flight_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return QC.validate_flights(_tables(spark, tables_dir).clean())
+def _log_quality(spark: SparkSession, tables_dir: str, warehouse_dir: str | None) -> tuple[Warehouse, int]:
+    """Check the federal-header table as one audited run; its issues go to the issue log."""
+    wh, began = L.warehouse_for(spark, tables_dir, warehouse_dir), time.monotonic()
+    run_id = wh.start_run("flight_records")
+    wh.append_issues(QC.validate_flights(_tables(spark, tables_dir).clean()), run_id, "flight_records")
+    wh.finish_run(run_id, "flight_records", 0, time.monotonic() - began)
+    return wh, run_id
+
+
+def validate_flight_quality(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Issues of the federal-header table, as appended to the issue log."""
+    wh, run_id = _log_quality(spark, tables_dir, warehouse_dir)
+    return wh.read("dq_issues").where(F.col("run_id") == run_id).select(
+        "issue_type", "record_ref", "violations", "details")
 
 
 def duplicate_flight_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,20 +310,19 @@ def record_load_audit(spark: SparkSession, tables_dir: str, warehouse_dir: str |
 
 def recent_quality_issues(spark: SparkSession, tables_dir: str, n: int = 5,
                           warehouse_dir: str | None = None) -> DataFrame:
-    """Newest n entries of the issue log after checking the federal-header table."""
-    wh = L.warehouse_for(spark, tables_dir, warehouse_dir)
+    """Newest n entries of the stored issue log of a warehouse.
+
+    Without ``warehouse_dir`` there is no log yet, and the federal-header table is checked first.
+    """
+    wh = Warehouse(spark, warehouse_dir) if warehouse_dir else _log_quality(spark, tables_dir, None)[0]
     wh.ensure_tables()
-    run_id = wh.start_run("flight_records")
-    wh.append_issues(QC.validate_flights(_tables(spark, tables_dir).clean()), run_id,
-                     "flight_records")
     return AU.newest(wh.read("dq_issues"), "detected_at", n, "run_id")
 
 
 def export_flights_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                        ) -> DataFrame:
     """Write the loaded legs as CSV with header lines and return the rows read back."""
-    fact = load_flights_star(spark, tables_dir)
-    return L.export_csv(spark, fact, out_dir)
+    return L.export_csv(spark, _tables(spark, tables_dir).legs(), out_dir)
 
 
 # --- route graph ------------------------------------------------------------------------------

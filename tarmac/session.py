@@ -43,6 +43,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system that it names, local or remote."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder. Only for folders that the caller has made in the same run."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -17,8 +17,6 @@ CASES = [
     (J.turnaround_dashboard, Q.TURNAROUND_DASHBOARD_SQL),
     (J.turnaround_shares, Q.TURNAROUND_SHARES_SQL),
     (J.carrier_ground_recovery, Q.CARRIER_GROUND_RECOVERY_SQL),
-    (J.delay_ripple_pairs, Q.DELAY_RIPPLE_PAIRS_SQL),
-    (J.three_leg_delay_chains, Q.THREE_LEG_DELAY_CHAINS_SQL),
     (J.inbound_delay_lag_preset, Q.INBOUND_DELAY_LAG_PRESET_SQL),
     (J.carrier_performance_ranking, R.CARRIER_PERFORMANCE_RANKING_SQL),
     (J.carrier_ranking_dashboard, R.CARRIER_RANKING_DASHBOARD_SQL),

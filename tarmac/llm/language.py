@@ -129,12 +129,12 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 1000) ->
         return rows.select(label.alias("label"), "features").where("label is not null")
 
     if len(model.families) > 1:
-        fitted = LogisticRegression(family="multinomial", maxIter=40, regParam=1e-4, standardization=False).fit(
+        fitted = LogisticRegression(family="multinomial", maxIter=15, regParam=1e-4, standardization=False).fit(
             labelled_by(model.families))
         model.family_weights = np.column_stack([fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()])
     for members in model.families:
         for a, b in combinations(members, 2):
-            fitted = LinearSVC(maxIter=40, regParam=1e-4, standardization=False).fit(labelled_by([[b], [a]]))
+            fitted = LinearSVC(maxIter=15, regParam=1e-4, standardization=False).fit(labelled_by([[b], [a]]))
             model.pairs[a, b] = np.append(fitted.coefficients.toArray(), fitted.intercept)
     return model
 

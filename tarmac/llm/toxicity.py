@@ -38,24 +38,25 @@ STEM = "*"
 
 
 class Lexicon:
-    """A trie of terms; a term that ends in ``*`` is a stem that any ending may follow."""
+    """A trie of terms, and stems (terms that end in ``*``) that a word must begin with exactly."""
 
     def __init__(self, terms: list[str]) -> None:
         self.root: dict = {}
         self.heads: set[str] = set()
         self.tails: set[tuple[str, int]] = set()
-        for term in terms:
-            stem, word = term.endswith(STEM), term.rstrip(STEM)
-            if not word:
+        self.stems = {x.rstrip(STEM) for x in terms if x.endswith(STEM)}
+        self.stem_sizes = sorted({len(x) for x in self.stems})
+        for word in terms:
+            if not word or word.endswith(STEM):
                 continue
             node = self.root
             for letter in word:
                 node = node.setdefault(letter, {})
-            node["stem" if stem else "end"] = word
+            node["end"] = word
             half = len(word) // 2
             self.heads.add(word[:half] if half > 1 else word[:2])
-            if not stem:
-                self.tails |= {(word[half:], n) for n in range(len(word) - 1, len(word) + 2)}
+            self.tails |= {(word[half:], n) for n in range(len(word) - 1, len(word) + 2)}
+        self.longest = max((len(x) for x in terms), default=0) + 1
         self.sizes = sorted({len(x) for x in self.heads})
         self.ends = sorted({len(x) for x, _ in self.tails})
 
@@ -66,17 +67,17 @@ class Lexicon:
         rules most words out before the trie is walked.
         """
         n = len(word)
-        if not (any(word[:k] in self.heads for k in self.sizes) or any((word[-k:], n) in self.tails for k in self.ends)):
+        if any(word[:k] in self.stems for k in self.stem_sizes):
+            return 0
+        if n > self.longest or not (any(word[:k] in self.heads for k in self.sizes) or any((word[-k:], n) in self.tails for k in self.ends)):
             return None
         allowed = 1 if n >= 5 else 0
         best: int | None = None
-        todo = [(self.root, list(range(n + 1)), 0)]
+        todo = [(self.root, list(range(n + 1)))]
         while todo:
-            node, row, depth = todo.pop()
+            node, row = todo.pop()
             if "end" in node and row[n] <= allowed:
                 best = row[n] if best is None else min(best, row[n])
-            if "stem" in node and depth <= n and row[depth] == 0:
-                best = 0
             if min(row) > allowed:
                 continue
             for letter, child in node.items():
@@ -84,7 +85,7 @@ class Lexicon:
                     step = [row[0] + 1]
                     for i in range(1, n + 1):
                         step.append(min(step[-1] + 1, row[i] + 1, row[i - 1] + (word[i - 1] != letter)))
-                    todo.append((child, step, depth + 1))
+                    todo.append((child, step))
         return best
 
 
@@ -157,7 +158,7 @@ def learn_terms(labelled: DataFrame, limit: int = 500, evidence: float = 14.0) -
     for row in rows:
         term = row["term"].rstrip(STEM)
         if not any(x.startswith(term) for x in INSULTS) and not any(term.startswith(x.rstrip(STEM)) for x in chosen):
-            chosen.append(row["term"])
+            chosen.append(term + STEM)  # learned terms are taken as they are, whatever ending follows
     return chosen
 
 
@@ -190,7 +191,7 @@ def train_toxicity(labelled: DataFrame, rows: int = 8000) -> ToxicityModel:
     data = pinned(sample.select(F.col("toxic").cast("double").alias("label"), features("text").alias("hits")))
     if data.select("label").distinct().count() < 2:
         return ToxicityModel(terms, np.array([0.5, 0.3, 0.1, 0.3, 0.5, 3.0]), -4.0)
-    fitted = LogisticRegression(maxIter=60, regParam=1e-3).fit(data.select("label", array_to_vector("hits").alias("features")))
+    fitted = LogisticRegression(maxIter=20, regParam=1e-3).fit(data.select("label", array_to_vector("hits").alias("features")))
     return ToxicityModel(terms, fitted.coefficients.toArray(), float(fitted.intercept))
 
 

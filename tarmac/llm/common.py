@@ -43,8 +43,5 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def sample_rows(df: DataFrame, available: int, wanted: int, seed: int) -> DataFrame:
-    """About ``wanted`` of ``available`` rows, the same ones on every run over the same rows."""
-    if available <= wanted:
-        return df
-    spread = F.pmod(F.xxhash64(*[c for c in df.columns if c != "text"], F.lit(seed)), F.lit(1_000_000))
-    return df.where(spread < int(1_000_000 * wanted / available))
+    """About ``wanted`` of ``available`` rows, whatever they hold; the same ones for the same input files."""
+    return df if available <= wanted else df.sample(fraction=wanted / available, seed=seed)

@@ -17,7 +17,7 @@ from tarmac.llm.personal_data import find_candidates, masked, train_span_classif
 from tarmac.session import scratch_dir
 
 #: A document whose best language is less likely than this is in none of them.
-LEAST_LANGUAGE_SCORE = 0.5
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -168,6 +168,27 @@ def delay_ripple_pairs(legs: DataFrame, min_delay: int = 30) -> DataFrame:
         .alias("ground_buffer_recovery"))
 
 
+def delay_cascade_sources(legs: DataFrame) -> DataFrame:
+    """Per airport: the delay cascades that start there and the lateness they pass on.
+
+    A cascade is a longest unbroken series of turnarounds of one tail and day
+    that carry a late arrival into the next departure; its source is the leg
+    before the first of them. Consecutive leg numbers less their rank among
+    the late turnarounds are equal, which tells the series apart. Legs without
+    a tail number are left out.
+    """
+    carried_over = L.turnaround_category("prev.arr_delay_min", "dep_delay_min") == L.PROPAGATED
+    seq = sequence_legs(completed(legs).where(F.col("tail_number") != "UNKNOWN"))
+    hits = seq.where(F.col("prev").isNotNull() & carried_over)
+    rank = F.row_number().over(Window.partitionBy(*GROUP).orderBy("leg_number"))
+    cascades = hits.withColumn("_series", F.col("leg_number") - rank).groupBy(*GROUP, "_series").agg(
+        F.min_by("prev.origin_code", "leg_number").alias("origin_code"), F.count(F.lit(1)).alias("_hit"),
+        F.sum("dep_delay_min").alias("_minutes"))
+    return cascades.groupBy("origin_code").agg(
+        F.count(F.lit(1)).alias("cascades"), F.sum("_hit").alias("legs_hit"),
+        F.sum("_minutes").alias("passed_on_minutes"), F.max("_hit").cast("int").alias("longest_cascade"))
+
+
 def three_leg_delay_chains(legs: DataFrame, min_delay: int = 15) -> DataFrame:
     """Tail days whose leg 1 arrived > min_delay late, followed through legs 2 and 3.
 

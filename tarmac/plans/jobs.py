@@ -145,6 +145,11 @@ def delay_ripple_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.delay_ripple_pairs(_tables(spark, tables_dir).legs())
 
 
+def delay_cascade_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports whose delays travel on with the aircraft, and how far."""
+    return Q.delay_cascade_sources(_tables(spark, tables_dir).legs())
+
+
 def three_leg_delay_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.three_leg_delay_chains(_tables(spark, tables_dir).legs())
 
@@ -281,6 +286,11 @@ def unfinished_load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AU.unfinished_load_runs(read_table(spark, tables_dir, "load_audit"))
 
 
+def reconcile_file_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed file against the load log: never loaded, loaded twice or in part."""
+    return AU.reconcile_file_loads(read_table(spark, tables_dir, "flight_records"), read_table(spark, tables_dir, "load_audit"))
+
+
 def table_row_counts(spark: SparkSession, tables_dir: str, only: str | None = None) -> DataFrame:
     tables = {name: read_table(spark, tables_dir, name) for name in AU.STORED_TABLES}
     return AU.table_row_counts(tables, only)
@@ -380,13 +390,25 @@ def train_delay_model(spark: SparkSession, tables_dir: str, model_dir: str | Non
 
     The model is saved where scoring looks for it, so later scoring reuses it.
     """
-    features = delay_training_features(spark, tables_dir)
+    features = delay_training_features(spark, tables_dir).checkpoint()  # the raw text is parsed once
     model, metrics, catalog = RK.train(features, max_iter=max_iter)
     path = model_dir or default_model_dir(spark, tables_dir)
     RK.save_model(model, metrics, catalog, path)
     return spark.read.parquet(f"{path}/metrics")
 
 
+def risk_tier_calibration(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                          max_iter: int = 150) -> DataFrame:
+    """Predicted against observed lateness per risk tier, on the flights held out of training.
+
+    The model is fitted anew, so that it has seen none of the flights held out now.
+    """
+    features = delay_training_features(spark, tables_dir).checkpoint()
+    model, metrics, catalog = RK.train(features, max_iter=max_iter)
+    RK.save_model(model, metrics, catalog, model_dir or default_model_dir(spark, tables_dir))
+    return RK.tier_calibration(model, RK.split_holdout(features)[1])
+
+
 def score_risk_inquiries(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                          max_iter: int = 150) -> DataFrame:
     """Score every inquiry with the saved model (trained first when none is saved)."""

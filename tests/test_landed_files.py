@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import parse as P
 from tarmac.operators.metrics import carrier_cancellation_reasons, route_delay_by_hour, tail_daily_utilization
 from tarmac.operators.risk import split_holdout
-from tarmac.operators.sequence import delay_ripple_pairs, sequence_legs, three_leg_delay_chains
+from tarmac.operators.sequence import delay_cascade_sources, delay_ripple_pairs, sequence_legs, three_leg_delay_chains
 from tarmac.operators.star import Tables
 from tarmac.plans import audit as AU
 from tarmac.plans.loads import run_pipeline
@@ -116,3 +116,21 @@ def test_each_label_loses_a_fifth(spark):
     assert train.count() + test.count() == 5000
     for label, size in ((0, 3750), (1, 1250)):
         assert 0.19 <= test.where(f"target_delay = {label}").count() / size <= 0.21
+
+
+def test_cascades_start_where_the_first_late_leg_left(spark):
+    day = (20240105, "2024-01-05", "2N")
+    late, fine = (20, 40), (0, 0)  # departure and arrival delay
+    legs = _legs(spark, [("T1", *day, str(i), a, b, 600 + 100 * i, *delay, 0) for i, (a, b, delay) in enumerate(
+        [("A", "B", late), ("B", "C", late), ("C", "D", late), ("D", "E", fine), ("E", "A", late), ("A", "F", late)])]
+        + [("UNKNOWN", *day, "9", "Z", "B", 600, *late, 0), ("UNKNOWN", *day, "9", "B", "Z", 900, *late, 0)])
+    found = sorted(tuple(r) for r in delay_cascade_sources(legs).collect())
+    assert found == [("A", 1, 2, 40, 2), ("E", 1, 1, 20, 1)]
+
+
+def test_files_against_the_load_log(spark):
+    lines = spark.createDataFrame([("twice",), ("twice",), ("never",)], "source_file string")
+    log = spark.createDataFrame([("twice", "SUCCESS", 2), ("twice", "SUCCESS", 2), ("twice", "RUNNING", 0), ("gone", "RUNNING", 7)],
+                                "source_file string, status string, rows_inserted int")
+    assert sorted(tuple(r) for r in AU.reconcile_file_loads(lines, log).collect()) == [
+        ("gone", 0, 0, 1, 0, 0), ("never", 1, 0, 0, 0, -1), ("twice", 2, 2, 1, 4, 2)]

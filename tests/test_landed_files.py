@@ -8,12 +8,15 @@ from tarmac.operators.risk import split_holdout
 from tarmac.operators.sequence import delay_cascade_sources, delay_ripple_pairs, sequence_legs, three_leg_delay_chains
 from tarmac.operators.star import Tables
 from tarmac.plans import audit as AU
+from tarmac.plans import jobs as J
 from tarmac.plans.loads import run_pipeline
 from tarmac.plans.warehouse import Warehouse
 from tarmac.session import scratch_dir
 from tarmac.sources import schemas as S
 from tarmac.streaming.refresh import refresh_flights
 
+from oracle import assert_same_rows, duck_rows
+
 FIRST = "FL_DATE,OP_CARRIER,OP_CARRIER_FL_NUM,ORIGIN,DEST,CRS_DEP_TIME,DEP_DELAY,ARR_DELAY\n2024-01-05,2N,11,AAA,BBB,900,5,12.00\n"
 SWAPPED = "DEST,ORIGIN,ARR_DELAY,DEP_DELAY,FL_DATE,OP_CARRIER,OP_CARRIER_FL_NUM,CRS_DEP_TIME\nBBB,AAA,7,3,2024-01-06,2N,12,900\n"
 
@@ -134,3 +137,19 @@ def test_files_against_the_load_log(spark):
                                 "source_file string, status string, rows_inserted int")
     assert sorted(tuple(r) for r in AU.reconcile_file_loads(lines, log).collect()) == [
         ("gone", 0, 0, 1, 0, 0), ("never", 1, 0, 0, 0, -1), ("twice", 2, 2, 1, 4, 2)]
+
+
+def test_tier_calibration_covers_the_held_out_flights(spark, small_dir):
+    rows = J.risk_tier_calibration(spark, small_dir, model_dir=scratch_dir(spark, "model"), max_iter=5).collect()
+    bounds = {"LOW RISK": (0, 0.2), "MODERATE RISK": (0.2, 0.45), "HIGH RISK": (0.45, 0.7), "CRITICAL / SEVERE RISK": (0.7, 1)}
+    assert all(bounds[r["risk_level"]][0] <= r["predicted_share"] <= bounds[r["risk_level"]][1] for r in rows)
+    assert 0.19 <= sum(r["flights"] for r in rows) / J.delay_training_features(spark, small_dir).count() <= 0.21
+
+
+def test_reconciliation_matches_reference_sql(spark, small_dir):
+    assert assert_same_rows(J.reconcile_file_loads(spark, small_dir), duck_rows(small_dir, AU.RECONCILE_FILE_LOADS_SQL)) > 0
+
+
+def test_cascades_hold_every_late_turnaround(spark, small_dir):
+    late = J.turnaround_propagation(spark, small_dir).where("turnaround_status = 'Propagated Delay' and tail_number <> 'UNKNOWN'").count()
+    assert sum(r["legs_hit"] for r in J.delay_cascade_sources(spark, small_dir).collect()) == late > 0

@@ -20,6 +20,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Least standard deviation of each transformed statistic: what still counts as ordinary variation.
 LEAST_SPREAD = np.array([0.12, 0.05, 0.10, 0.12])
 KEPT_SHARE = 0.75
+#: With up to this many groups, their estimates (20 numbers each) are sent to every task, so that texts stay where they are.
+FEW_GROUPS = 50_000
 #: Squared distance beyond which a text is an outlier: about 1 in 10**9 for four normal statistics.
 OUTLIER = 48.0
 
@@ -69,6 +71,11 @@ def statistics() -> list[Column]:
             F.sqrt(F.col("n_repeat_words") / (words + 50))]
 
 
+def _with_groups(texts: DataFrame, groups: DataFrame, keys: list[str], count: int, how: str = "inner") -> DataFrame:
+    """Texts with the row of their group; only with very many groups are the texts shuffled for it."""
+    return texts.join(F.broadcast(groups) if count <= FEW_GROUPS else groups, keys, how)
+
+
 def _distance(size: int) -> Column:
     """Squared distance of column ``x`` from ``centre`` under ``inverse`` (row by row)."""
     d = [F.col("x")[i] - F.col("centre")[i] for i in range(size)]
@@ -86,6 +93,7 @@ def robust_estimates(stats: DataFrame, keys: list[str], steps: int = 4) -> DataF
     start = np.diag(1 / (3 * LEAST_SPREAD) ** 2).ravel()
     now = pinned(stats.groupBy(*keys).agg(F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(size)]).alias("centre"))
                  .withColumn("inverse", F.array(*[F.lit(float(v)) for v in start])))
+    groups = now.count()
 
     def inverted(frames):
         for frame in frames:
@@ -103,9 +111,9 @@ def robust_estimates(stats: DataFrame, keys: list[str], steps: int = 4) -> DataF
     kinds = {f.name: f.dataType.simpleString() for f in stats.schema}
     schema = ", ".join([*(f"`{k}` {kinds[k]}" for k in keys), "centre array<double>", "inverse array<double>"])
     for _ in range(steps):
-        far = stats.join(now, keys).withColumn("d", _distance(size))
+        far = _with_groups(stats, now, keys, groups).withColumn("d", _distance(size))
         limits = far.groupBy(*keys).agg(F.percentile_approx("d", KEPT_SHARE, 1000).alias("limit"))
-        near = far.join(limits, keys).where("d <= limit")
+        near = _with_groups(far, limits, keys, groups).where("d <= limit")
         now = pinned(near.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"), F.array(*[F.sum(F.col("x")[i]) for i in range(size)]).alias("sums"),
             F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(size) for j in range(size)]).alias("products"))
@@ -127,6 +135,6 @@ def quality_verdicts(docs: DataFrame, steps: int = 4) -> DataFrame:
     stats = counted.withColumn("base_failed", failed).withColumn("x", F.array(*statistics()))
     keys = ["_lang", "_source"]
     estimates = robust_estimates(stats.where("not base_failed").select(*keys, "x"), keys, steps)
-    judged = stats.join(estimates, keys, "left").withColumn("distance", F.when(~F.col("base_failed"), _distance(len(LEAST_SPREAD))))
+    judged = _with_groups(stats, estimates, keys, estimates.count(), "left").withColumn("distance", F.when(~F.col("base_failed"), _distance(len(LEAST_SPREAD))))
     return judged.select("doc_id", *COUNTS, "base_failed",
                          (~F.col("base_failed") & F.coalesce(F.col("distance") <= OUTLIER, F.lit(True))).alias("kept"), "distance")

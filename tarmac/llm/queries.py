@@ -13,7 +13,7 @@ from tarmac.llm.personal_data import personal_data
 from tarmac.llm.quality import quality_verdicts
 from tarmac.llm.repeated_passages import repeated_bytes
 from tarmac.llm.sharding import document_sizes, shuffle_into_shards
-from tarmac.llm.toxicity import toxicity_score, train_toxicity
+from tarmac.llm.toxicity import labelled_texts, toxicity_score, train_toxicity
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as pieces of training sequences of at most 4096 tokens."""
@@ -34,9 +34,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document; one fold in four is never learned from."""
     docs = read_documents(spark, tables_dir)
     quarter = fold(F.col("doc_id"), 4)
-    labels = read_documents(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = docs.where(quarter != 2).select("doc_id", "text").join(labels, "doc_id")
-    model = train_toxicity(labelled)
+    labels = read_documents(spark, tables_dir, "labels").where(quarter != 2).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = train_toxicity(labelled_texts(docs, labels))
     return (docs.select("doc_id", F.coalesce(quarter == 2, F.lit(False)).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
 

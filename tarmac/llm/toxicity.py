@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import pinned, sample_rows, strings
+from tarmac.llm.common import pinned, strings
 
 #: Everyday insults that need no labelled data.
 INSULTS = ("idiot", "moron", "stupid", "scum", "trash", "worthless", "pathetic", "disgusting", "loser", "clown",
@@ -172,15 +172,27 @@ class ToxicityModel:
         return float(1 / (1 + math.exp(-max(-50.0, min(50.0, float(self.weights @ features) + self.intercept)))))
 
 
-def train_toxicity(labelled: DataFrame, rows: int = 8000) -> ToxicityModel:
-    """Fit on ``labelled`` (text, toxic 0 or 1), on about ``rows`` rows of it; null labels are left out.
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = 8000) -> DataFrame:
+    """Distinct (text, toxic) of about ``rows`` labelled documents, picked by a hash of doc_id.
+
+    ``docs`` holds doc_id and text, ``labels`` one row (doc_id, toxic) for each
+    labelled document. The picked ids go to the texts, so no text is shuffled
+    that is not picked.
+    """
+    labels = labels.where(F.col("toxic").isNotNull())
+    share = rows / max(labels.count(), 1)
+    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("doc_id", "toxic")
+    return pinned(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic").distinct())
+
+
+def train_toxicity(labelled: DataFrame) -> ToxicityModel:
+    """Fit on ``labelled`` (text, toxic 0 or 1), a few thousand rows; null labels are left out.
 
     Without rows of both labels the model falls back on the built-in lexicon
     with fixed weights: two hits make a text toxic.
     """
     labelled = labelled.where(F.col("toxic").isNotNull())
-    sample = sample_rows(labelled, labelled.count(), rows, 5)
-    terms = [*INSULTS, *learn_terms(sample)]
+    terms = [*INSULTS, *learn_terms(labelled)]
     lexicon = Lexicon(terms)
 
     @F.pandas_udf("array<double>")
@@ -188,7 +200,7 @@ def train_toxicity(labelled: DataFrame, rows: int = 8000) -> ToxicityModel:
         known: dict[str, int] = {}
         return texts.map(lambda x: term_hits(x or "", lexicon, known))
 
-    data = pinned(sample.select(F.col("toxic").cast("double").alias("label"), features("text").alias("hits")))
+    data = pinned(labelled.select(F.col("toxic").cast("double").alias("label"), features("text").alias("hits")))
     if data.select("label").distinct().count() < 2:
         return ToxicityModel(terms, np.array([0.5, 0.3, 0.1, 0.3, 0.5, 3.0]), -4.0)
     fitted = LogisticRegression(maxIter=20, regParam=1e-3).fit(data.select("label", array_to_vector("hits").alias("features")))

@@ -126,16 +126,21 @@ def term_hits(text: str, lexicon: Lexicon, known: dict[str, int]) -> list[float]
 def learn_terms(labelled: DataFrame, limit: int = 500, evidence: float = 14.0) -> list[str]:
     """Words and word stems that mark toxic texts in ``labelled`` (text, toxic), strongest first.
 
-    Counts are in texts. ``evidence`` is the log-likelihood gain a term must
-    bring over the overall share of toxic texts.
+    Counts are in texts. A stem that ordinary words share by chance is told by
+    the texts that use it at least twice (``**``). ``evidence`` is the
+    log-likelihood gain a term must bring over the overall share of toxic texts.
     """
 
     def counted(frames):
         toxic, clean, texts = Counter(), Counter(), Counter()
         for frame in frames:
             for text, label in zip(frame["text"], frame["toxic"]):
-                words = {EDGES.sub("", x) for x in (text or "").lower().split()}
-                terms = words | {w[:k] + STEM for w in words for k in range(4, 9) if len(w) > k}
+                words = Counter(EDGES.sub("", x) for x in (text or "").lower().split())
+                stems: Counter = Counter()
+                for word, n in words.items():
+                    for k in range(4, min(9, len(word))):
+                        stems[word[:k] + STEM] += n
+                terms = [*words, *stems, *(x + STEM for x, n in stems.items() if n > 1)]
                 (toxic if label else clean).update(x for x in terms if len(x) > 3)
                 texts[label] += 1
         keys = list(toxic)
@@ -157,7 +162,8 @@ def learn_terms(labelled: DataFrame, limit: int = 500, evidence: float = 14.0) -
     chosen: list[str] = []
     for row in rows:
         term = row["term"].rstrip(STEM)
-        if not any(x.startswith(term) for x in INSULTS) and not any(term.startswith(x.rstrip(STEM)) for x in chosen):
+        if not any(x.startswith(term) for x in INSULTS) and not any(
+                term.startswith(x.rstrip(STEM)) or x.startswith(term) for x in chosen):
             chosen.append(term + STEM)  # learned terms are taken as they are, whatever ending follows
     return chosen
 

@@ -28,6 +28,8 @@ WORDS = 5
 #: Size of a block in n-grams; a text counts as this many more, which bounds the texts in a block.
 BLOCK_GRAMS = 150_000
 LEAST_GRAMS = 150
+#: N-grams counted at a time within a block; bounds the memory of a comparison.
+SLICE = 2048
 
 
 def word_grams(text: str, n: int = WORDS) -> np.ndarray:
@@ -82,9 +84,9 @@ def linked(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, threshol
     order = np.argsort(gram, kind="stable")
     owner, gram = owner[order], gram[order]
     common = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, int(gram[-1]) + 1 if len(gram) else 0, 8192):
-        a, b = np.searchsorted(gram, [start, start + 8192])
-        table = np.zeros((len(sets), 8192), np.float32)
+    for start in range(0, int(gram[-1]) + 1 if len(gram) else 0, SLICE):
+        a, b = np.searchsorted(gram, [start, start + SLICE])
+        table = np.zeros((len(sets), SLICE), np.float32)
         table[owner[a:b], gram[a:b] - start] = 1
         common += table[left] @ table[right].T
     sizes = np.array([len(x) for x in sets], np.float64)

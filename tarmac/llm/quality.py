@@ -22,8 +22,8 @@ LEAST_SPREAD = np.array([0.12, 0.05, 0.10, 0.12])
 KEPT_SHARE = 0.75
 #: With up to this many groups, their estimates (20 numbers each) are sent to every task, so that texts stay where they are.
 FEW_GROUPS = 50_000
-#: Squared distance beyond which a text is an outlier: about 1 in 10**9 for four normal statistics.
-OUTLIER = 48.0
+#: Squared distance beyond which a text is an outlier: 1 in 10,000 for four normal statistics.
+OUTLIER = 23.5
 
 
 def text_counts(text: str) -> tuple[int, int, int, int, int]:

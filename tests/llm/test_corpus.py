@@ -147,6 +147,13 @@ def test_quality_keeps_ordinary_texts(spark):
     assert set(found.values()) == {(False, True)}
 
 
+def test_quality_rejects_menus(spark):
+    # The menu is made up for the test.
+    rows = [(i, sentence(i), "en", "s") for i in range(60)] + [(99, re.sub(r"(\S+ \S+) ", r"\1 | ", sentence(99)), "en", "s")]
+    found = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("not kept").collect()
+    assert [(r["doc_id"], r["base_failed"]) for r in found] == [(99, False)]
+
+
 @pytest.mark.parametrize("crowded", [20_000, 1])
 def test_repeated_passages_match_brute_force(docs, texts, crowded, monkeypatch):
     monkeypatch.setattr(repeated_passages, "CROWDED", crowded)

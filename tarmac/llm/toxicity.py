@@ -129,6 +129,7 @@ def learn_terms(labelled: DataFrame, limit: int = 500, evidence: float = 14.0) -
     Counts are in texts. A stem that ordinary words share by chance is told by
     the texts that use it at least twice (``**``). ``evidence`` is the
     log-likelihood gain a term must bring over the overall share of toxic texts.
+    Whole words are given besides their stems, so that misspelled ones are found too.
     """
 
     def counted(frames):
@@ -164,8 +165,9 @@ def learn_terms(labelled: DataFrame, limit: int = 500, evidence: float = 14.0) -
         term = row["term"].rstrip(STEM)
         if not any(x.startswith(term) for x in INSULTS) and not any(
                 term.startswith(x.rstrip(STEM)) or x.startswith(term) for x in chosen):
-            chosen.append(term + STEM)  # learned terms are taken as they are, whatever ending follows
-    return chosen
+            chosen.append(term + STEM)  # whatever ending follows
+    stems = tuple(x.rstrip(STEM) for x in chosen)
+    return [*chosen, *(r["term"] for r in rows if not r["term"].endswith(STEM) and r["term"].startswith(stems))]
 
 
 @dataclass

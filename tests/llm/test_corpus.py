@@ -21,7 +21,7 @@ from tarmac.llm.personal_data import find_candidates, fixed_spans, masked, perso
 from tarmac.llm.quality import quality_verdicts, text_counts
 from tarmac.llm.repeated_passages import repeated_bytes
 from tarmac.llm.sharding import document_sizes, shuffle_into_shards
-from tarmac.llm.toxicity import Lexicon, toxicity_score, train_toxicity
+from tarmac.llm.toxicity import Lexicon, learn_terms, toxicity_score, train_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, score string"
 
@@ -102,6 +102,13 @@ def test_toxicity_tells_labelled_texts_apart(spark):
     assert all((r["s"] >= 0.3) == (r["toxic"] == 1) for r in scores)
 
 
+def test_learned_terms_tolerate_one_edit(spark):
+    # The insult is made up for the test.
+    rows = [(f"{sentence(i, 20)} zwickelfratz", 1) for i in range(20)] + [(sentence(i, 20), 0) for i in range(100, 160)]
+    lexicon = Lexicon(learn_terms(spark.createDataFrame(rows, "text string, toxic int")))
+    assert [lexicon.match(x) for x in ("zwickelfratz", "zwikelfratz", "zwackelfritz")] == [0, 1, None]
+
+
 def test_main_text():
     page = ("<html><head><title>T</title><script>if (a < b) '</p>'</script></head><body><nav><a href='/'>Home</a></nav><div class='ad'>Buy</div>"
             "<article><h1>Head &amp; more</h1><p>First <b>bold</b>\n text that goes on for a while.<p>Second&nbsp;part, also long enough.</p>"

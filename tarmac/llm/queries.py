@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import fold, read_documents
+from tarmac.llm.common_lines import without_common_lines
 from tarmac.llm.decontamination import contaminated_documents
 from tarmac.llm.html import extract_main_text
 from tarmac.llm.language import identify_language, train_language_model
@@ -76,3 +77,9 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return personal_data(read_documents(spark, tables_dir))
+
+
+def common_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps when lines found in ten documents or more are removed."""
+    return (without_common_lines(read_documents(spark, tables_dir))
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))

@@ -27,6 +27,17 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def short_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Let Python tasks of this session take at most ``rows`` rows at a time.
+
+    Rows here are whole texts. Both the JVM and Python hold several copies of a
+    batch outside the heap and keep that memory for later tasks.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 def text_key(text: Column) -> Column:
     """16 bytes that stand for a text; a null text is the empty one."""
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))

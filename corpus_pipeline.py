@@ -8,7 +8,7 @@ reads them back, so a lost executor or a failed stage repeats no earlier one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import pinned, read_documents
+from tarmac.llm.common import pinned, read_documents, short_batches
 from tarmac.llm.decontamination import leaked_items, prepare_tests
 from tarmac.llm.language import UNKNOWN, identify_language, train_language_model
 from tarmac.llm.near_duplicates import one_of_each_class
@@ -22,6 +22,7 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without a letter and those that fit none of the corpus's languages."""
+    short_batches(spark)
     found = identify_language(F.col("text"), train_language_model(docs.select("text", "lang")))
     return (docs.withColumn("_found", found)
             .where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found"))
@@ -29,11 +30,13 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
+    short_batches(spark)
     return one_of_each_class(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
+    short_batches(spark)
     for tests in prepare_tests(docs, read_documents(spark, tables_dir, "benchmark")):
         docs = docs.withColumn("_leaks", leaked_items(F.col("text"), tests)).where(F.size("_leaks") == 0).drop("_leaks")
     return docs
@@ -41,6 +44,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces personal data in the texts by its kind; every document stays."""
+    short_batches(spark)
     weights = train_span_classifier(pinned(docs.select(find_candidates("text").alias("spans"))))
     columns = docs.columns
     return docs.withColumn("text", masked(F.col("text"), weights)).withColumn("n_chars", F.length("text").cast("long")).select(*columns)
@@ -48,6 +52,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Packs all documents into sequences."""
+    short_batches(spark)
     return pack_documents(docs, default_tokenizer())
 
 

@@ -46,14 +46,13 @@ def lenient_int(c) -> Column:
     if isinstance(c, str):
         # One parsed SQL expression: cheaper to build than a chain of Column calls.
         text = f"CAST({_sql_name(c)} AS STRING)"
-        return F.expr(f"coalesce(try_cast(CASE WHEN NOT {text} RLIKE '{NOT_DECIMAL}' "
-                      f"THEN try_cast({text} AS DOUBLE) END AS INT), 0)")
+        return F.expr(f"coalesce(try_cast(try_cast({text} AS DECIMAL(38, 20)) AS INT), 0)")
     return F.coalesce(lenient_int_or_null(c), F.lit(0))
 
 
 def lenient_int_or_null(c) -> Column:
     """As lenient_int but missing or unparsable text stays null."""
-    return decimal_or_null(c).try_cast("int")
+    return col_of(c).cast("string").try_cast("decimal(38,20)").try_cast("int")
 
 
 def decimal_or_null(c) -> Column:

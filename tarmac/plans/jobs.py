@@ -10,7 +10,6 @@ unless the caller passes a warehouse folder to the plan function directly.
 from __future__ import annotations
 
 import hashlib
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -225,11 +224,13 @@ def tail_daily_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- quality ----------------------------------------------------------------------------
 
 def _log_quality(spark: SparkSession, tables_dir: str, warehouse_dir: str | None) -> tuple[Warehouse, int]:
-    """Check the federal-header table as one audited run; its issues go to the issue log."""
-    wh, began = L.warehouse_for(spark, tables_dir, warehouse_dir), time.monotonic()
-    run_id = wh.start_run("flight_records")
+    """Check the federal-header table; its issues go to the issue log under a run id of their own.
+
+    A check loads nothing, so it leaves no entry in the load log.
+    """
+    wh = L.warehouse_for(spark, tables_dir, warehouse_dir)
+    run_id = wh.next_run_id()
     wh.append_issues(QC.validate_flights(_tables(spark, tables_dir).clean()), run_id, "flight_records")
-    wh.finish_run(run_id, "flight_records", 0, time.monotonic() - began)
     return wh, run_id
 
 

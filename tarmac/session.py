@@ -49,6 +49,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(where)
+    return [x.getPath().getName() for x in files]
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder. Only for folders that the caller has made in the same run."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

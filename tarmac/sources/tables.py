@@ -7,17 +7,10 @@ schema, so no type is ever inferred from the data.
 
 from __future__ import annotations
 
-import csv
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tarmac.sources import schemas as S
 
-# A line that names the columns of an on-time file, in upper case.
-HEADER_LINE = r"(^|,)[\uFEFF\s\"]*(FL_DATE|YEAR)[\s\"]*(,|$)"
-
 # Tables this library reads, and the declared schema of each.
 TABLE_SCHEMAS = {
     "flight_records": S.FEDERAL_RAW,
@@ -44,37 +37,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def read_raw_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read landed on-time CSV files by their header names, every column as text.
-
-    Files may differ in the order and choice of columns; an absent column is
-    null. All files must use the same header dialect. Each row keeps the full
-    path of its file and the file's modification time as its landing time.
-    """
-    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("_path"))
-    headers = lines.where(F.upper("value").rlike(HEADER_LINE)).distinct()
-    found = [r[0] for r in headers.select("value").distinct().orderBy("value").collect()]
-    names = [[n.strip().upper() for n in next(csv.reader([line.lstrip("\ufeff")]))] for line in found]
-    if not found:
-        raise ValueError(f"no header line with FL_DATE or YEAR in {paths}")
-    if len({"FL_DATE" in x for x in names}) > 1:
-        raise ValueError(f"files of both header dialects in {paths}; load them one after the other")
-    parts = []
-    for line, columns in zip(found, names):
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in columns])
-        part = (spark.read.option("header", True).schema(schema).csv(paths)
-                .withColumn("source_file", F.col("_metadata.file_path"))
-                .withColumn("landed_at", F.col("_metadata.file_modification_time")))
-        if len(found) > 1:
-            own = headers.where(F.col("value") == line).select(F.col("_path").alias("source_file"))
-            part = part.join(own, "source_file", "left_semi")
-        parts.append(part)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out
-
-
 CSV_NULL = "\\N"
 
 

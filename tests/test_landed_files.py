@@ -67,6 +67,17 @@ def test_stopped_load_leaves_a_running_row_and_no_repeated_id(spark, tmp_path, m
     assert {r["source_file"]: r["status"] for r in AU.latest_per_run(wh.read("etl_log")).collect()} == {"first": "RUNNING", "second": "SUCCESS"}
 
 
+def test_a_quality_check_leaves_a_stopped_load_unfinished(spark, small_dir):
+    folder = scratch_dir(spark, "wh")
+    wh = Warehouse(spark, folder)
+    wh.ensure_tables()
+    wh.spark.createDataFrame([(9_000_000, AU.now(), 0, "flight_records", AU.RUNNING, None)], S.ETL_LOG).write.mode("append").parquet(wh.path("etl_log"))
+    issues = J.validate_flight_quality(spark, small_dir, warehouse_dir=folder)
+    assert issues.count() > 0
+    assert "flight_records" in [r["source_file"] for r in AU.unfinished_load_runs(wh.read("etl_log")).collect()]
+    assert wh.next_run_id() == 9_000_002
+
+
 def test_an_empty_warehouse_has_a_readable_fact_table(spark):
     wh = Warehouse(spark, scratch_dir(spark, "wh"))
     wh.ensure_tables()

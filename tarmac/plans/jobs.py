@@ -19,6 +19,7 @@ from tarmac.operators import corrections as CR
 from tarmac.operators import dimensions as D
 from tarmac.operators import graph as G
 from tarmac.operators import quality as QC
+from tarmac.operators import quantiles as QT
 from tarmac.operators import metrics as M
 from tarmac.operators import rankings as R
 from tarmac.operators import risk as RK
@@ -30,7 +31,7 @@ from tarmac.plans import loads as L
 from tarmac.plans import presets as PR
 from tarmac.plans.warehouse import Warehouse
 from tarmac.operators.star import Tables, select_flights as _select, star_view
-from tarmac.session import checkpoint_dir, scratch_dir
+from tarmac.session import checkpoint_dir, path_exists, scratch_dir
 from tarmac.sources.tables import read_table
 
 
@@ -221,6 +222,17 @@ def tail_daily_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.tail_daily_utilization(legs, "CRS_ELAPSED_TIME")
 
 
+def delay_quantiles_by_range(spark: SparkSession, tables_dir: str, summary_dir: str | None = None, **filters) -> DataFrame:
+    """Arrival delay quantiles per month and departure airport, from summaries stored by month.
+
+    An existing ``summary_dir`` is only read; otherwise the summaries are written first.
+    """
+    path = f"{summary_dir or scratch_dir(spark, 'delay-summaries')}/summaries"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        (QT.delay_summaries(_tables(spark, tables_dir).legs()).repartition("month").write.mode("overwrite").partitionBy("month").parquet(path))
+    return QT.delay_quantiles(spark.read.parquet(path), **filters)
+
+
 # --- quality ----------------------------------------------------------------------------
 
 def _log_quality(spark: SparkSession, tables_dir: str, warehouse_dir: str | None) -> tuple[Warehouse, int]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import anomaly as A
 from tarmac.operators import corrections as CR
 from tarmac.operators import dimensions as D
+from tarmac.operators import disruption as DR
 from tarmac.operators import graph as G
 from tarmac.operators import quality as QC
 from tarmac.operators import quantiles as QT
@@ -233,6 +234,16 @@ def delay_quantiles_by_range(spark: SparkSession, tables_dir: str, summary_dir:
     return QT.delay_quantiles(spark.read.parquet(path), **filters)
 
 
+def airport_peak_ground_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most aircraft on the ground at once, per airport and day."""
+    return DR.airport_peak_ground_load(DR.latest_flights(clean_flights(read_table(spark, tables_dir, "flight_records"), where=has_codes())))
+
+
+def airport_disruption_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which an airport's departures broke down, as events with start, end and size."""
+    return DR.airport_disruption_events(DR.latest_flights(clean_flights(read_table(spark, tables_dir, "flight_records"), where=has_codes())))
+
+
 # --- quality ----------------------------------------------------------------------------
 
 def _log_quality(spark: SparkSession, tables_dir: str, warehouse_dir: str | None) -> tuple[Warehouse, int]:

@@ -8,6 +8,7 @@ threshold that siblings must reach to count as part of it.
 
 import math
 import re
+from collections import Counter
 from html import unescape
 
 import pandas as pd
@@ -30,11 +31,18 @@ NAMED = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))",
 DROPPED_NAMES = re.compile(
     r"(?:(?!has|with|no|show|hide)\w+[-_])?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|"
     r"masthead|site-header|page-header|comments?|disqus|replies|reply|cookies?|consent|notice|gdpr|newsletter|subscribe|signup|popup|modal|"
-    r"share|sharing|social|related|recommended|widget|pagination|pager|toolbar)(?:[-_](?!open|enabled|on)\w+)*", re.I)
+    r"share|sharing|social|related|recommended|widget|pagination|pager|toolbar)"
+    # What such a name may end in. Other endings make it a topic: 'related-work', 'social-history'.
+    r"(?:[-_](?:area|articles?|bar|block|body|box|buttons?|container|content|form|group|icons?|inner|item|links?|list|main|media|message|module|"
+    r"outer|panel|posts?|primary|rail|secondary|section|slot|stories|thread|top|bottom|left|right|unit|wrap(?:per)?|\d+))*", re.I)
 #: Start tags that end an open paragraph.
 ENDS_P = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
                    "header hr main menu nav ol p pre section table ul".split())
 SCOPE = frozenset("article section div main td th li body blockquote table ul ol".split())
+#: Parts of a text, never a whole article.
+PARTS = INLINE | frozenset("p ul ol table tbody tr li blockquote".split())
+#: Elements whose end tag does not reach beyond the block that it stands in.
+WITHIN_BLOCK = INLINE | {"p"}
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 
@@ -53,6 +61,16 @@ def parse(html: str) -> tuple[Node, list[Node]]:
     """The tree of a page, and its nodes in page order; unclosed and stray tags are put right as browsers do."""
     root = at = Node("body", None, False)
     nodes, end = [root], 0
+    opened: Counter[str] = Counter()
+
+    def leave(node: Node) -> Node:
+        """Closes all open elements up to ``node``, with it."""
+        inner = at
+        while inner is not node.parent:
+            opened[inner.name] -= 1
+            inner = inner.parent
+        return inner
+
     for token in TOKEN.finditer(html):
         if token.start() > end:
             at.children.append(html[end:token.start()])
@@ -61,33 +79,33 @@ def parse(html: str) -> tuple[Node, list[Node]]:
         if not name or name in ("html", "head", "body"):
             continue
         if token[2]:
-            node = at
-            while node is not root and node.name != name:
-                node = None if node.name in SCOPE and name in ("p", *INLINE) else node.parent
-                if node is None:
-                    break
-            if node is not None and node is not root:
-                at = node.parent
+            if opened[name]:
+                node = at
+                while node.name != name and not (node.name in SCOPE and name in WITHIN_BLOCK):
+                    node = node.parent
+                if node.name == name:
+                    at = leave(node)
             continue
-        closes = {"p"} if name in ENDS_P else CLOSED_BY.get(name)
-        if closes:
+        closes = {"p"} if name in ENDS_P else CLOSED_BY.get(name, frozenset())
+        if any(opened[x] for x in closes):
             node = at
             while node is not root and node.name not in closes and node.name not in SCOPE:
                 node = node.parent
             if node.name in closes:
-                at = node.parent
-        new = Node(name, at, at.dropped or _boilerplate(name, token[4] or "", at))
+                at = leave(node)
+        new = Node(name, at, at.dropped or _boilerplate(name, token[4] or "", opened["article"] + opened["main"] > 0))
         at.children.append(new)
         nodes.append(new)
         if name not in VOID and not (token[4] or "").rstrip().endswith("/"):
             at = new
+            opened[name] += 1
     if end < len(html):
         at.children.append(html[end:])
     return root, nodes
 
 
-def _boilerplate(name: str, attributes: str, parent: Node) -> bool:
-    if name in DROPPED and not (name == "header" and _inside_article(parent)):
+def _boilerplate(name: str, attributes: str, in_article: bool) -> bool:
+    if name in DROPPED and not (name == "header" and in_article):
         return True
     if not attributes or name == "main":
         return False
@@ -95,14 +113,6 @@ def _boilerplate(name: str, attributes: str, parent: Node) -> bool:
     return bool(DROPPED_ROLES.search(attributes) or any(DROPPED_NAMES.fullmatch(x) for x in names))
 
 
-def _inside_article(node: "Node | None") -> bool:
-    while node is not None:
-        if node.name in ("article", "main"):
-            return True
-        node = node.parent
-    return False
-
-
 def _measure(root: Node, nodes: list[Node]) -> None:
     """Sums over each subtree, then densities; children come after their parents in ``nodes``."""
     for node in reversed(nodes):
@@ -127,8 +137,12 @@ def _measure(root: Node, nodes: list[Node]) -> None:
         node.total = sum(x.density for x in node.children if isinstance(x, Node))
 
 
-def _blocks(top: Node, keep, out: list[str]) -> None:
-    """Text blocks below ``top`` in page order; a block ends where a block element starts or ends."""
+def _blocks(root: Node, inside: set[int], on_path: set[int], threshold: float) -> list[str]:
+    """Text blocks in page order; a block ends where a block element starts or ends.
+
+    All of the elements in ``inside`` counts; next to the path to them, only what reaches the threshold.
+    """
+    out: list[str] = []
     parts: list[str] = []
 
     def flush() -> None:
@@ -136,23 +150,27 @@ def _blocks(top: Node, keep, out: list[str]) -> None:
             out.append(text)
         parts.clear()
 
-    todo: list = [top]
+    todo: list = [(root, False)]
     while todo:
-        x = todo.pop()
+        x, whole = todo.pop()
         if x is None:
             flush()
         elif isinstance(x, str):
             parts.append(x)
         elif x.name in ("br", "wbr"):
             parts.append("\n" if x.name == "br" else "")
-        elif not x.dropped and keep(x):
+        elif not x.dropped and (whole or id(x) in on_path or x.density >= threshold):
+            # Loose text beside the path belongs to the page, not to the article.
+            whole = whole or id(x) in inside or id(x) not in on_path
+            children = [(y, whole) for y in reversed(x.children) if whole or not isinstance(y, str)]
             if x.name in INLINE:
-                todo.extend(reversed(x.children))
+                todo.extend(children)
             else:
                 flush()
-                todo.append(None)
-                todo.extend(reversed(x.children))
+                todo.append((None, False))
+                todo.extend(children)
     flush()
+    return out
 
 
 def main_text(html: str) -> str:
@@ -164,30 +182,14 @@ def main_text(html: str) -> str:
     best = max((x for x in nodes if not x.dropped), key=lambda x: x.total)
     if not best.total:
         best = root
-    while best.name in INLINE or best.name in ("p", "ul", "ol", "table", "tbody", "tr", "li", "blockquote"):
+    while best.name in PARTS:
         best = best.parent
-    path, node = [], best
-    while node is not None:
-        path.append(node)
-        node = node.parent
-    for node in path:  # an article element is the author's own boundary
-        if node.name in ("article", "main"):
-            best = node
-            break
-    threshold = min(x.density for x in path)
-    above = set(map(id, path[path.index(best) + 1:]))
-    out: list[str] = []
-    _blocks(root, lambda x: id(x) not in above and (_within(x, best) or x.density >= threshold) or id(x) in above, out) \
-        if best.name not in ("article", "main") else _blocks(best, lambda x: True, out)
-    return "\n\n".join(out)
-
-
-def _within(node: "Node | None", top: Node) -> bool:
+    on_path, node, threshold = set(), best, math.inf
     while node is not None:
-        if node is top:
-            return True
+        on_path.add(id(node))
+        threshold = min(threshold, node.density)
         node = node.parent
-    return False
+    return "\n\n".join(_blocks(root, {id(best)}, on_path, threshold))
 
 
 def extract_main_text(html: str) -> Column:

@@ -38,6 +38,14 @@ def short_batches(spark: SparkSession, rows: int = 500) -> None:
         spark.conf.set(name, rows)
 
 
+def free_name(df: DataFrame, stem: str) -> str:
+    """A column name that ``df`` does not use yet, whatever the case of its letters."""
+    taken = {x.lower() for x in df.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def text_key(text: Column) -> Column:
     """16 bytes that stand for a text; a null text is the empty one."""
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import pinned, text_key
+from tarmac.llm.common import free_name, pinned, text_key
 from tarmac.llm.graphs import components
 
 TREES = 20
@@ -189,7 +189,8 @@ def one_of_each_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     def row_key(key: Column) -> Column:
         return F.md5(F.concat_ws(":", F.hex(key), F.col("doc_id").cast("string")))
 
+    row = free_name(docs, "row_key")
     found = near_duplicates(docs, threshold)
     kept = (found.groupBy("class_key").agg(F.min(F.struct("doc_id", "text_key")).alias("r")).select("r.*")
-            .select(row_key(F.col("text_key")).alias("_row")))
-    return docs.withColumn("_row", row_key(text_key(F.col("text")))).join(kept, "_row").dropDuplicates(["_row"]).drop("_row")
+            .select(row_key(F.col("text_key")).alias(row)))
+    return docs.withColumn(row, row_key(text_key(F.col("text")))).join(kept, row).dropDuplicates([row]).drop(row)

@@ -1,14 +1,16 @@
 """Turns raw documents into packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, tables_dir) and works on what the stage before
-it kept. ``run`` writes every stage's rows to the shared scratch folder and
+it kept. All but the last keep the columns of ``docs``, whatever their names. A
+document without text goes at the first stage; taken alone, the later stages
+treat a null text as an empty one. No documents give no rows. ``run`` writes every stage's rows to the shared scratch folder and
 reads them back, so a lost executor or a failed stage repeats no earlier one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import pinned, read_documents, short_batches
+from tarmac.llm.common import free_name, pinned, read_documents, short_batches
 from tarmac.llm.decontamination import leaked_items, prepare_tests
 from tarmac.llm.language import UNKNOWN, identify_language, train_language_model
 from tarmac.llm.near_duplicates import one_of_each_class
@@ -24,8 +26,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Drops documents without a letter and those that fit none of the corpus's languages."""
     short_batches(spark)
     found = identify_language(F.col("text"), train_language_model(docs.select("text", "lang")))
-    return (docs.withColumn("_found", found)
-            .where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found"))
+    name = free_name(docs, "found")
+    return (docs.withColumn(name, found)
+            .where((F.col(f"{name}.lang") != UNKNOWN) & (F.col(f"{name}.score") >= LEAST_LANGUAGE_SCORE)).drop(name))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,7 +41,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drops documents that hold a benchmark item."""
     short_batches(spark)
     for tests in prepare_tests(docs, read_documents(spark, tables_dir, "benchmark")):
-        docs = docs.withColumn("_leaks", leaked_items(F.col("text"), tests)).where(F.size("_leaks") == 0).drop("_leaks")
+        name = free_name(docs, "leaks")
+        docs = docs.withColumn(name, leaked_items(F.col("text"), tests)).where(F.size(name) == 0).drop(name)
     return docs
 
 

@@ -98,10 +98,10 @@ def _compare(threshold: float):
     """Checks one block of candidates: the links of each text, and what connects them."""
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        out: list[tuple[bytes, int, bytes]] = []
-        for _, group in frame.drop_duplicates(["component", "key"]).groupby("component"):
-            group = group.sort_values("key")
-            keys, part = group["key"].tolist(), group["part"].to_numpy()
+        out: list[tuple[int, int, int]] = []
+        for _, group in frame.drop_duplicates(["component", "node"]).groupby("component"):
+            group = group.sort_values("node")
+            nodes, part = group["node"].tolist(), group["part"].to_numpy()
             sets = [np.frombuffer(x, np.uint64) for x in group["grams"]]
             first, second = int(group["one"].iloc[0]), int(group["other"].iloc[0])
             left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
@@ -111,25 +111,25 @@ def _compare(threshold: float):
             if first == second:
                 np.fill_diagonal(table, False)
             sides = [(left, table)] if first == second else [(left, table), (right, table.T)]
-            out += [(keys[i], int(row.sum()), keys[i]) for side, rows in sides for i, row in zip(side.tolist(), rows) if row.any()]
-            out += _bridges(table, left, right, keys)
-        return pd.DataFrame(out, columns=["key", "links", "near"])
+            out += [(nodes[i], int(row.sum()), nodes[i]) for side, rows in sides for i, row in zip(side.tolist(), rows) if row.any()]
+            out += _bridges(table, left, right, nodes)
+        return pd.DataFrame(out, columns=["node", "links", "near"])
 
     return compare
 
 
-def _bridges(table: np.ndarray, left: np.ndarray, right: np.ndarray, keys: list[bytes]) -> list[tuple[bytes, int, bytes]]:
+def _bridges(table: np.ndarray, left: np.ndarray, right: np.ndarray, nodes: list[int]) -> list[tuple[int, int, int]]:
     """Links (counted as 0) that hold together what is connected in the block: one for each text at most."""
-    label = np.arange(len(keys))
+    label = np.arange(len(nodes))
     while True:
         before = label.copy()
-        reach = np.where(table, label[right][None, :], len(keys))
-        label[left] = np.minimum(label[left], reach.min(axis=1, initial=len(keys)))
-        reach = np.where(table, label[left][:, None], len(keys))
-        label[right] = np.minimum(label[right], reach.min(axis=0, initial=len(keys)))
+        reach = np.where(table, label[right][None, :], len(nodes))
+        label[left] = np.minimum(label[left], reach.min(axis=1, initial=len(nodes)))
+        reach = np.where(table, label[left][:, None], len(nodes))
+        label[right] = np.minimum(label[right], reach.min(axis=0, initial=len(nodes)))
         if (label == before).all():
             break
-    return [(keys[i], 0, keys[x]) for i, x in enumerate(label.tolist()) if x != i]
+    return [(nodes[i], 0, nodes[x]) for i, x in enumerate(label.tolist()) if x != i]
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -154,28 +154,30 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     rows = pinned(docs.select("doc_id", text_key(F.col("text")).alias("key"), prefixes("text").alias("prefixes")))
     texts = pinned(rows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"),
                                            F.first("prefixes").alias("prefixes")))
-    nodes = texts.select("key", F.explode("prefixes").alias("prefix"))
-    hubs = nodes.groupBy("prefix").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub <> last").drop("last")
-    groups = pinned(components(nodes.join(hubs, "prefix").select(F.col("key").alias("a"), F.col("hub").alias("b")))
-                    .withColumnRenamed("id", "key"))
-
-    members = groups.join(texts.select("key", "first_id"), "key")
+    # The texts are written, so their numbers stay. Numbers are aggregated without the sorts that longer keys need.
+    texts = texts.withColumn("node", F.monotonically_increasing_id())
+    nodes = texts.select("node", F.explode("prefixes").alias("prefix"))
+    hubs = nodes.groupBy("prefix").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last").drop("last")
+    groups = pinned(components(nodes.join(hubs, "prefix").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+                    .withColumnRenamed("id", "node"))
+
+    members = groups.join(texts.select("node", "key", "first_id"), "node")
     sets = pinned(docs.select("doc_id", "text", text_key(F.col("text")).alias("key")).join(members, "key")
-                  .where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("key", "component", grams("text").alias("grams")))
+                  .where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("node", "component", grams("text").alias("grams")))
     volume = sets.groupBy("component").agg(F.sum(F.octet_length("grams") / 8 + LEAST_GRAMS).alias("grams_in_all"))
     parts = volume.select("component", F.ceil(F.col("grams_in_all") / BLOCK_GRAMS).cast("int").alias("parts"))
     bundles = max(1, int((volume.agg(F.sum("grams_in_all")).first()[0] or 0) // (4 * BLOCK_GRAMS)))
-    dealt = (sets.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
+    dealt = (sets.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumn("one", F.least("part", "with")).withColumn("other", F.greatest("part", "with"))
              .withColumn("block", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(bundles)))
                          .otherwise(F.xxhash64("component", "one", "other"))))
-    found = pinned(dealt.groupBy("block", "one", "other").applyInPandas(_compare(threshold), "key binary, links long, near binary"))
+    found = pinned(dealt.groupBy("block", "one", "other").applyInPandas(_compare(threshold), "node long, links long, near long"))
 
-    classes = components(found.select(F.col("key").alias("a"), F.col("near").alias("b")))
-    links = found.groupBy("key").agg(F.sum("links").alias("n_links"))
-    known = (texts.drop("prefixes").join(classes.withColumnRenamed("id", "key"), "key", "left").join(links, "key", "left")
-             .withColumn("component", F.coalesce("component", "key")))
+    classes = components(found.select(F.col("node").alias("a"), F.col("near").alias("b")))
+    links = found.groupBy("node").agg(F.sum("links").alias("n_links"))
+    known = (texts.drop("prefixes").join(classes.withColumnRenamed("id", "node"), "node", "left").join(links, "node", "left")
+             .withColumn("component", F.coalesce("component", "node")))
     leaders = known.groupBy("component").agg(F.min("first_id").alias("class_id"))
     labelled = known.join(leaders, "component").select(
         "key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies", F.col("component").alias("class_key"))

@@ -14,6 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators import adjusted, communities, journeys, route_shifts
 from tarmac.operators import anomaly as A
 from tarmac.operators import corrections as CR
 from tarmac.operators import dimensions as D
@@ -27,6 +28,7 @@ from tarmac.operators import risk as RK
 from tarmac.operators import sequence as Q
 from tarmac.operators.clean import APPLY_CAUSE_RULE_COLUMNS, clean_flights, has_codes
 from tarmac.operators.clean import apply_cause_rule as apply_rule
+from tarmac.functions.parse import hour_of_clock
 from tarmac.plans import audit as AU
 from tarmac.plans import loads as L
 from tarmac.plans import presets as PR
@@ -234,14 +236,39 @@ def delay_quantiles_by_range(spark: SparkSession, tables_dir: str, summary_dir:
     return QT.delay_quantiles(spark.read.parquet(path), **filters)
 
 
+def _latest_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DR.latest_flights(clean_flights(read_table(spark, tables_dir, "flight_records"), where=has_codes()))
+
+
 def airport_peak_ground_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most aircraft on the ground at once, per airport and day."""
-    return DR.airport_peak_ground_load(DR.latest_flights(clean_flights(read_table(spark, tables_dir, "flight_records"), where=has_codes())))
+    return DR.airport_peak_ground_load(_latest_flights(spark, tables_dir))
 
 
 def airport_disruption_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours in which an airport's departures broke down, as events with start, end and size."""
-    return DR.airport_disruption_events(DR.latest_flights(clean_flights(read_table(spark, tables_dir, "flight_records"), where=has_codes())))
+    return DR.airport_disruption_events(_latest_flights(spark, tables_dir))
+
+
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned connections per carrier and airport, and how many delays and cancellations broke."""
+    return journeys.missed_connections(_latest_flights(spark, tables_dir))
+
+
+def earliest_arrival_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How soon each airport can be reached from each other on each day, as planned and as flown."""
+    return journeys.earliest_arrival_connections(_latest_flights(spark, tables_dir))
+
+
+def route_delay_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of steady punctuality of each route, from flown legs."""
+    return route_shifts.route_delay_shifts(_tables(spark, tables_dir).legs())
+
+
+def adjusted_carrier_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carriers by arrival delay, after allowing for the routes and hours they fly."""
+    legs = clean_flights(read_table(spark, tables_dir, "flight_records"), where=has_codes(), keep=["CRS_DEP_TIME"])
+    return adjusted.adjusted_carrier_ranking(legs.withColumn("hour", hour_of_clock("CRS_DEP_TIME")))
 
 
 # --- quality ----------------------------------------------------------------------------
@@ -387,6 +414,11 @@ def airport_pagerank(spark: SparkSession, tables_dir: str, **filters) -> DataFra
     return G.pagerank(_pinned_edges(spark, tables_dir, filters))
 
 
+def route_graph_communities(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """Blocks of airports that mostly fly among themselves."""
+    return communities.route_graph_communities(_pinned_edges(spark, tables_dir, filters))
+
+
 def hub_centrality_table(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     edges = _pinned_edges(spark, tables_dir, filters)
     return G.hub_table(edges, G.betweenness(edges), G.pagerank(edges))

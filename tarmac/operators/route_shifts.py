@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.session import shuffle_partitions
+
 ROUTE = ["origin_code", "dest_code"]
 #: Costs that differ by less than this count as equal.
 TIE = 1e-6
@@ -66,18 +68,18 @@ def route_delay_shifts(legs: DataFrame, late: int = 15, least_days: int = 7) ->
     daily = (legs.where((F.col("cancelled") == 0) & F.col("date_id").isNotNull()).groupBy(*ROUTE, "date_id")
              .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col("arr_delay_min") > late).alias("late")))
 
-    def periods(route: pd.DataFrame) -> pd.DataFrame:
-        route = route.sort_values("date_id", ignore_index=True)
-        starts = least_cost_starts(route["flights"].to_numpy(), route["late"].to_numpy(), least_days)
-        route["period"] = np.searchsorted(starts, route.index, side="right")
-        found = route.groupby([*ROUTE, "period"], as_index=False).agg(
-            first_id=("date_id", "first"), last_id=("date_id", "last"), flights=("flights", "sum"), late=("late", "sum"))
-        found["late_share"] = found["late"] / found["flights"]
-        found["before"] = found["late_share"].shift()
-        return found.drop(columns="late")
+    @F.pandas_udf("array<int>")
+    def starts(flights: pd.Series, delayed: pd.Series) -> pd.Series:
+        return pd.Series([least_cost_starts(n, k, least_days) for n, k in zip(flights, delayed)])
 
-    split = daily.groupBy(*ROUTE).applyInPandas(
-        periods, "origin_code string, dest_code string, period int, first_id int, last_id int, flights long, late_share double, before double")
-    day = [F.to_date(F.col(x).cast("string"), "yyyyMMdd").alias(name) for x, name in (("first_id", "first_date"), ("last_id", "last_date"))]
-    change = F.when(F.col("period") > 1, F.col("late_share") - F.col("before"))
-    return split.select(*ROUTE, "period", *day, "flights", "late_share", change.alias("late_share_change"))
+    # The counts are few bytes but long to work on: a fixed number of partitions keeps them spread.
+    routes = (daily.repartition(shuffle_partitions(legs.sparkSession), *ROUTE).groupBy(*ROUTE)
+              .agg(F.sort_array(F.collect_list(F.struct("date_id", "flights", "late"))).alias("days"))
+              .withColumn("starts", starts("days.flights", "days.late")))
+    periods = (routes.select(*ROUTE, "starts", F.posexplode("days").alias("place", "day"))
+               .groupBy(*ROUTE, F.expr("size(filter(starts, x -> x <= place))").alias("period"))
+               .agg(F.min("day.date_id").alias("first"), F.max("day.date_id").alias("last"), F.sum("day.flights").alias("flights"), F.sum("day.late").alias("late"))
+               .withColumn("late_share", F.col("late") / F.col("flights")))
+    change = F.col("late_share") - F.lag("late_share").over(Window.partitionBy(*ROUTE).orderBy("period"))
+    return periods.select(*ROUTE, "period", *[F.to_date(F.col(x).cast("string"), "yyyyMMdd").alias(f"{x}_date") for x in ("first", "last")],
+                          "flights", "late_share", change.alias("late_share_change"))

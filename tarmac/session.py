@@ -43,6 +43,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for shuffles that must not be merged into fewer."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in the file system that it names, local or remote."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

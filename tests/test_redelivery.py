@@ -15,3 +15,8 @@ def test_one_changed_value(spark):
                    for r in redelivered_flight_matches(legs).collect())
     assert found == [(20240105, "11", "T1", 900, "flight_number", "911"), (20240105, "11", "T1", 900, "scheduled_dep_time", "1005"),
                      (20240105, "911", "T1", 900, "tail_number", "T2"), (20240107, "1", "UNKNOWN", 900, "tail_number", "T1")]
+
+
+def test_flights_are_ordered_in_place_and_not_joined(spark):
+    legs = spark.createDataFrame([(20240105, "2N", "11", "T1", "A", "B", 900, 1)], LEGS).selectExpr("*", "timestamp'2024-02-01' AS landed_at")
+    assert "Join" not in redelivered_flight_matches(legs)._jdf.queryExecution().executedPlan().toString()

@@ -60,3 +60,27 @@ def test_train_save_score(spark, mid_dir):
     served = J.serve_delay_risk(spark, mid_dir, model_dir=path)
     assert served.count() == len(rows)
     assert spark.read.parquet(f"{path}/catalog").where(F.col("kind") == "carrier").count() > 0
+
+
+@pytest.mark.parametrize("job", [J.score_risk_inquiries], ids=lambda job: job.__name__)
+def test_training_reads_stored_features(spark, small_dir, monkeypatch, job):
+    class Seen(Exception):
+        pass
+
+    def train(features, **_):
+        raise Seen(features.inputFiles())
+
+    monkeypatch.setattr(RK, "train", train)
+    with pytest.raises(Seen) as seen:
+        job(spark, small_dir, model_dir="/no/such/model")
+    assert all("delay-features" in path for path in seen.value.args[0])
+
+
+def test_alike_flights_train_and_score_as_one_row(spark):
+    # made-up flights of two kinds: those at eight are late more often
+    flights = spark.range(3000).selectExpr("20240101 AS date_id", "string(id) AS flight_number", "'2N' AS carrier", "'A' AS origin", "'B' AS dest", "0 AS day_of_week",
+                                           "int(if(id % 2 = 0, 8, 20)) AS hour_of_day", "1 AS month", "int(id % 5 = 0 OR id % 4 = 0) AS target_delay")
+    model, metrics, _ = RK.train(flights, max_iter=2)
+    found = metrics.first()
+    assert found["train_rows"] + found["test_rows"] == 3000 and found["roc_auc"] > 0.6
+    assert model.stages[-1].getOrDefault("weightCol") == RK.FLIGHTS

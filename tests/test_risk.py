@@ -84,3 +84,6 @@ def test_alike_flights_train_and_score_as_one_row(spark):
     found = metrics.first()
     assert found["train_rows"] + found["test_rows"] == 3000 and found["roc_auc"] > 0.6
     assert model.stages[-1].getOrDefault("weightCol") == RK.FLIGHTS
+    tiers = RK.tier_calibration(model, flights)
+    assert sum(r["flights"] for r in tiers.collect()) == 3000
+    assert tiers._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 2

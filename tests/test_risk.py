@@ -62,7 +62,7 @@ def test_train_save_score(spark, mid_dir):
     assert spark.read.parquet(f"{path}/catalog").where(F.col("kind") == "carrier").count() > 0
 
 
-@pytest.mark.parametrize("job", [J.score_risk_inquiries, J.serve_delay_risk], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [J.score_risk_inquiries, J.serve_delay_risk, J.train_delay_model], ids=lambda job: job.__name__)
 def test_training_reads_stored_features(spark, small_dir, monkeypatch, job):
     class Seen(Exception):
         pass

@@ -43,3 +43,11 @@ def test_filters_select_subset(spark, small_dir):
     none = J.flight_kpis(spark, small_dir, carrier="no-such").first()
     assert none["total_flights"] == 0 and none["on_time_pct"] == 0.0
     assert none["avg_dep_delay"] is None and none["total_delay_mins"] == 0
+
+
+def test_filter_on_the_date_key_parses_the_date_once(spark):
+    raw = spark.createDataFrame([("2024-03-05",), ("03/06/2024 12:00:00 AM",), ("n/a",), (None,)], "FL_DATE string")
+    dated = C.clean_flights(raw).where("date_id IS NOT NULL").select("date_id")
+    assert sorted(r[0] for r in dated.collect()) == [20240305, 20240306]
+    # once for the filter and once for the value
+    assert dated._jdf.queryExecution().optimizedPlan().toString().count("gettimestamp") == 2

@@ -41,7 +41,7 @@ def daily_totals(legs: DataFrame) -> DataFrame:
         total(sum(F.col(c).cast("long") for c in CAUSE_COLUMNS)).alias("total_delay_mins"), *[of_flown(c).alias(c) for c in CAUSE_COLUMNS])
 
 
-def refresh_daily_summary(spark: SparkSession, landing_dir: str, summary_dir: str, fmt: str = "parquet", files_per_batch: int = 100) -> DataFrame:
+def refresh_daily_summary(spark: SparkSession, landing_dir: str, summary_dir: str, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
     """Add every landed file that is not in the summary yet, then stop; returns the summary.
 
     ``summary_dir`` holds the table and the stream's progress, which belong

@@ -19,6 +19,13 @@ def test_missed_connections_against_sql(spark, mid_dir):
     assert assert_same_rows(J.missed_connections(spark, mid_dir), duck_rows(mid_dir, journeys.MISSED_CONNECTIONS_SQL)) > 0
 
 
+def test_missed_connections_read_the_flights_once(spark, small_dir):
+    found = J.missed_connections(spark, small_dir)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
+
+
 def plain_arrivals(flights):
     """Earliest arrival and fewest flights by pair, from all journeys of up to len(flights) flights."""
     best = {}

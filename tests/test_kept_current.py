@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duck_rows
 from tarmac.plans import jobs as J
-from tarmac.session import scratch_dir
+from tarmac.session import folder_names, scratch_dir
 from tarmac.sources.tables import read_table
 from tarmac.streaming import late_inbound, summary
 from tarmac.streaming.versions import DailyVersions, Generations
@@ -63,3 +63,10 @@ def test_versions_replace_touched_days(spark):
     assert sorted(map(tuple, table.read().select("date_id", "x").collect())) == [(1, 10), (2, 21), (2, 22), (3, 30)]
     day = spark.createDataFrame([(2,)], "date_id int")
     assert sorted(r["x"] for r in table.read(before=2, days=day).collect()) == [21, 22]
+
+
+def test_late_arrivals_of_many_small_files_take_one_batch(spark, small_dir):
+    landing, table = scratch_dir(spark, "small-files"), scratch_dir(spark, "late-table")
+    read_table(spark, small_dir, "flight_records").repartition(120).write.parquet(landing)
+    assert late_inbound.refresh_late_inbound(spark, landing, table).count() > 0
+    assert len([x for x in folder_names(spark, f"{table}/progress/commits") if x.isdigit()]) == 1

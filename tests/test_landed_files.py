@@ -92,6 +92,19 @@ def test_only_decimal_numbers_count(spark):
         assert hour == (12 if texts[text] == 0 else max(0, texts[text] // 100))
 
 
+def test_short_and_long_numbers_are_cut_alike(spark):
+    texts = {"-0.99999": 0, "9.999999": 9, "99999.99": 99999, "99999999": 99999999, "1e9": 1000000000, "1e11": 0, "9e-8": 0, "9999e-4": 0, ".5": 0, "5.": 5,
+             "2147483647.9": 2147483647, "2147483648": 0, "0.99999999999": 0, "000000000012.5": 12, "\t4\n": 4, "-": 0, "": 0}
+    rows = spark.createDataFrame([(x,) for x in texts], "x string").select("x", P.lenient_int("x"), P.lenient_int(F.col("x")))
+    assert {x: (a, b) for x, a, b in rows.collect()} == {x: (n, n) for x, n in texts.items()}
+
+
+def test_codes_lose_outer_white_space_only(spark):
+    texts = ["AB", "A B", " AB", "AB ", "\u3000AB", "AB\xa0", "\x1fAB\x85", "Å", "Å\u2003", "\x7fA\x01", "~", "!", " ", "", None, "A\u2028"]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "i int, x string").select("i", P.trim_unicode("x"))
+    assert dict(map(tuple, rows.collect())) == {i: x and x.strip() for i, x in enumerate(texts)}
+
+
 LEG = "tail_number string, date_id int, flight_date date, airline_code string, flight_number string, origin_code string, dest_code string, scheduled_dep_time int, dep_delay_min int, arr_delay_min int, cancelled int"
 
 

@@ -47,6 +47,19 @@ def test_table_after_a_stop(spark, small_dir, landing, monkeypatch, refresh, sql
     assert assert_same_rows(refresh(spark, landing, table), duck_rows(small_dir, sql)) > 0
 
 
+def test_late_inbound_parses_a_file_once(spark, landing, monkeypatch):
+    """What is merged, and the days it is merged into, come from stored flights, not from the landed text."""
+    seen, write = [], DailyVersions.write
+
+    def watched(self, batch, rows, days):
+        seen.append(days.inputFiles())
+        write(self, batch, rows, days)
+
+    monkeypatch.setattr(DailyVersions, "write", watched)
+    late_inbound.refresh_late_inbound(spark, landing, scratch_dir(spark, "table"))
+    assert seen and all(files and all("landed-flights" in x for x in files) for files in seen)
+
+
 def test_summary_adds_up_to_the_kpis(spark, small_dir, landing):
     table = summary.refresh_daily_summary(spark, landing, scratch_dir(spark, "table")).where("airline_code = '2N' AND date_id BETWEEN 20240201 AND 20240331")
     kpis = J.flight_kpis(spark, small_dir, carrier="2N", start=20240201, end=20240331).first()

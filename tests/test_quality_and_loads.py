@@ -108,6 +108,28 @@ def test_load_star_ids_and_audit(spark, small_dir):
     assert dims.count() == dims.select("airline_code").distinct().count()
 
 
+def test_dimensions_grow_from_distinct_values(spark, monkeypatch):
+    """Members come from one row for each code and date, however often a flight is repeated."""
+    from tarmac.plans.warehouse import Warehouse
+    from tarmac.session import scratch_dir
+    # made-up lines: one flight many times, and lines without a code or a date
+    rows = [("2024-01-01", "XA", "AAA", "BBB", "f1")] * 200
+    rows += [("2024-01-02", None, "CCC", "AAA", "f1"), (None, "XB", "", "BBB", "f2"), (None, "XB", "DDD", "AAA", None)]
+    raw = spark.createDataFrame(rows, "FL_DATE string, OP_CARRIER string, ORIGIN string, DEST string, source_file string")
+    given, add = [], Warehouse.add_dimension_members
+    monkeypatch.setattr(Warehouse, "add_dimension_members", lambda self, flights, *refs: (given.append(flights.count()), add(self, flights, *refs)))
+    wh = Warehouse(spark, scratch_dir(spark, "distinct-values"))
+    runs, fact = wh.load(raw.repartition(3), spark.createDataFrame([], "airline_code string, airline_name string"), spark.createDataFrame(
+        [], "airport_code string, airport_name string, city string, state string, latitude double, longitude double"))
+    assert given[0] < 20
+    assert sorted(r[0] for r in wh.read("airlines").select("airline_code").collect()) == ["XA", "XB"]
+    assert sorted(r[0] for r in wh.read("airports").select("airport_code").collect()) == ["AAA", "BBB", "CCC", "DDD"]
+    assert sorted(r[0] for r in wh.read("dates").select("date_id").collect()) == [20240101, 20240102]
+    ids = [r[0] for r in fact.select("flight_id").collect()]
+    assert len(ids) == len(set(ids)) == 201 and max(ids) < wh.next_flight_id() == 204
+    assert set(runs) == {"f1", "f2", "unnamed input"}
+
+
 def test_build_dims_keep_existing(spark, small_dir):
     airlines = J.build_airline_dim(spark, small_dir)
     stored = spark.read.parquet(f"{small_dir}/airline_dim.parquet")

@@ -130,6 +130,26 @@ def test_dimensions_grow_from_distinct_values(spark, monkeypatch):
     assert set(runs) == {"f1", "f2", "unnamed input"}
 
 
+def test_one_source_is_written_unsorted(spark, monkeypatch):
+    """Fact rows of a single named input share one partition, so sorting them by it would hold them for nothing."""
+    from tarmac.plans.warehouse import Warehouse
+    from tarmac.session import scratch_dir
+    # made-up lines: one flight three times, one without a tail or date, one without a carrier
+    raw = spark.createDataFrame([("2024-01-01", "XA", "AAA", "BBB")] * 3 + [(None, "XA", "BBB", "AAA"), ("2024-01-01", None, "BBB", "AAA")],
+                                "FL_DATE string, OP_CARRIER string, ORIGIN string, DEST string")
+    made, fact_rows = [], Warehouse.fact_rows
+    monkeypatch.setattr(Warehouse, "fact_rows", lambda *given: made.append(fact_rows(*given)) or made[0])
+    wh = Warehouse(spark, scratch_dir(spark, "one-source"))
+    run, fact = wh.load_flights(raw, "it's one", spark.createDataFrame([], "airline_code string, airline_name string"), spark.createDataFrame(
+        [], "airport_code string, airport_name string, city string, state string, latitude double, longitude double"))
+    plan = made[0].sortWithinPartitions("load_source")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Sort" not in plan
+    assert fact.count() == 4 and {r[0] for r in fact.select("run_id").collect()} == {run}
+    issues = {(r["issue_type"], r["record_ref"]): (r["violations"], r["run_id"], r["source_file"]) for r in wh.read("dq_issues").collect()}
+    assert issues == {("DUPLICATE_FLIGHT_RECORD", "3 duplicate rows"): (3, run, "it's one"), ("NULL_IDENTIFIER", "Column: date_id"): (1, run, "it's one"),
+                      ("NULL_IDENTIFIER", "Column: airline_code"): (1, run, "it's one")}
+
+
 def test_build_dims_keep_existing(spark, small_dir):
     airlines = J.build_airline_dim(spark, small_dir)
     stored = spark.read.parquet(f"{small_dir}/airline_dim.parquet")

turnaround_shares: read and shuffle the legs once

Symptom: The query shuffled 983 MB for 4.5 million lines and parsed every line twice.
Evidence: Legs are used twice, as rows and as a summary for each departure time. Shares need no leg numbers, so Spark dropped a count from one use only; the two exchanges then differed and could not be shared. The summary also carried seven columns of the leg before, of which turnarounds need one.
Fix: Both uses now need the same columns, so they share one exchange, and turnarounds carry only the arrival delay of the leg before. The summary grows with the legs, so it is always merged, never broadcast.
Effect: at 1 GB of input CPU 1358 -> 872 s, shuffle 10.67 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.37 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 7289 -> 4025 s, shuffle 64.52 -> 30.96 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.23 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1326 -> 926 s, shuffle 10.65 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.37 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -68,24 +68,21 @@ def sequence_legs(legs: DataFrame, carried: list[str] | None = None,
              .withColumn("_before", F.coalesce(
                  F.sum("_m").over(inner.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
              .withColumn("_prev_local", F.lag(row).over(inner))
-             .withColumn("_k", F.count(F.lit(1)).over(whole_bucket))
              .withColumn("_n", F.sum("_m").over(whole_bucket)))
 
-    # The last row of each bucket carries every column, so this branch needs
-    # exactly the columns the main branch needs: both read the same exchange,
-    # which Spark reuses -- the legs are scanned and shuffled once.
-    everything = F.struct(*[F.col(c) for c in cols])
-    summary = local.where(F.col("_rk") == F.col("_k")).select(
-        *bucket, "_n", everything.alias("_all"))
+    # The last row of each bucket is told by the multiplicities, so this branch needs
+    # them as the main branch does, whichever columns the caller goes on to use: both
+    # read the same exchange, which Spark reuses -- the legs are scanned and shuffled once.
+    summary = local.where(F.col("_before") + F.col("_m") == F.col("_n")).select(*bucket, "_n", row.alias("_last"))
     by_group = Window.partitionBy(*GROUP).orderBy(LEG_ORDER[0])
     summary = summary.select(
         *bucket,
         F.coalesce(F.sum("_n").over(by_group.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
-        F.lag(F.struct(*[F.col(f"_all.{c}").alias(c) for c in carried])).over(by_group)
-        .alias("_prev_bucket"))
+        F.lag("_last").over(by_group).alias("_prev_bucket"))
 
-    out = local.join(summary, bucket)
+    # Most buckets hold a single leg, so the summary grows with the legs and must not be broadcast.
+    out = local.join(summary.hint("merge"), bucket)
     first_prev = F.when(F.col("_rk") == 1, F.col("_prev_bucket")).otherwise(F.col("_prev_local"))
     out = out.withColumn("_first_prev", first_prev).withColumn(
         "_i", F.explode(F.sequence(F.lit(0), (F.col("_m") - 1).cast("int"))))
@@ -123,7 +120,7 @@ def turnaround_propagation(legs: DataFrame) -> DataFrame:
 
 def turnaround_dashboard(selected_legs: DataFrame) -> DataFrame:
     """Turnarounds of already-filtered legs; predecessors come from the selection only."""
-    seq = sequence_legs(completed(selected_legs)).where(F.col("prev").isNotNull())
+    seq = sequence_legs(completed(selected_legs), carried=["arr_delay_min"]).where(F.col("prev").isNotNull())
     prev_arr = F.col("prev.arr_delay_min")
     return seq.select(
         "tail_number", "date_id", "leg_number", "airline_code",

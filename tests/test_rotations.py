@@ -60,6 +60,35 @@ def test_sequence_splits_hot_group(spark):
             (a["scheduled_dep_time"], a["flight_number"])
 
 
+def test_turnaround_shares_scan_and_shuffle_legs_once(spark, small_dir):
+    """Both uses of the legs read one exchange, though the shares need no leg numbers; no leg-sized table is broadcast."""
+    shares = J.turnaround_shares(spark, small_dir)
+    assert sum(r["flights"] for r in shares.collect()) > 0
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = J.turnaround_shares(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+    assert "BroadcastExchange" not in plan
+
+
+def test_turnarounds_of_repeats_and_missing_values(spark):
+    """Repeated legs and legs without a date or delay count as turnarounds as any others do."""
+    # made-up legs of two tails
+    rows = [("N1", 20240101, 600, "10", 0, 20), ("N1", 20240101, 700, "11", 20, 30), ("N1", 20240101, 700, "11", 20, 30),
+            ("N1", 20240101, 700, "12", 0, None), ("N1", 20240101, 800, "13", 16, 0), ("N2", None, 600, "20", 0, 16), ("N2", None, 900, "21", None, 0)]
+    legs = spark.createDataFrame([(*r, "AAA", "BBB", "XX", 0) for r in rows], "tail_number string, date_id int, scheduled_dep_time int, flight_number string, "
+                                 "dep_delay_min int, arr_delay_min int, origin_code string, dest_code string, airline_code string, cancelled int")
+    found = Q.turnaround_dashboard(legs)
+    got = sorted((r["tail_number"], r["leg_number"], r["prev_flight_arr_delay"], r["current_dep_delay"], r["turnaround_category"]) for r in found.collect())
+    assert got == [("N1", 2, 20, 20, "Propagated Delay"), ("N1", 3, 30, 20, "Propagated Delay"), ("N1", 4, 30, 0, "Recovered on Ground"),
+                   ("N1", 5, None, 16, "New Local Delay"), ("N2", 2, 16, None, "Recovered on Ground")]
+    assert {r["turnaround_category"]: (r["flights"], r["share_pct"]) for r in Q.turnaround_shares(found).collect()} == {
+        "Propagated Delay": (2, 40.0), "Recovered on Ground": (2, 40.0), "New Local Delay": (1, 20.0)}
+
+
 def test_sequence_collapses_repeated_legs(spark):
     """Many exact repeats of one leg are numbered consecutively, each seeing the one before."""
     # made-up legs: one tail and day, a leg repeated 500 times between two others
